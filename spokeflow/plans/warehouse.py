@@ -133,8 +133,14 @@ SELECT s.station_id, s.name AS station_name, r.name AS region_name, s.capacity
 FROM stations s JOIN regions r ON s.region_id = CAST(r.region_id AS VARCHAR)
 """
 
+TRIPS_SQL = "SELECT * FROM trips"
+
 TRIPS_DAY_SLICE_SQL = f"SELECT * FROM trips WHERE {_TRIP_DAY} = {_DAY}"
 
+TRIPS_DAY_SLICE_TWICE_SQL = f"""
+SELECT t.* FROM trips t, (VALUES (1), (2)) AS copies(n) WHERE {_TRIP_DAY} = {_DAY}
+"""
+
 TRIPS_WITH_STATION_SQL = f"""
 SELECT t.trip_id, t.start_date, t.start_station_id, t.duration_sec, t.member_gender,
        s.name AS station_name, s.region_id, s.capacity

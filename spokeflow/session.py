@@ -41,18 +41,22 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared work folder named by ``spark.checkpoint.dir``.
+    """The shared work folder for staging, checkpoints and stream state.
 
-    Raises when it is unset: jobs must not fall back to a local folder that
-    other executors cannot see.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a ``_work`` folder below ``spark.sql.warehouse.dir``
+    is used and registered as the checkpoint folder, so work files live where
+    the tables do and every executor can reach them.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_work"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

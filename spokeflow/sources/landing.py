@@ -75,12 +75,12 @@ def _publish(
     folder: str,
     table: str | None,
     mode: str,
-    max_bad_lines: int,
+    max_bad_lines: int | None,
     quarantine: str | None,
 ) -> LoadResult:
     bad_lines = staged.where(F.col("_reason").isNotNull()).count()
     rejects = _rejects(staged, folder)
-    if bad_lines > max_bad_lines:
+    if max_bad_lines is not None and bad_lines > max_bad_lines:
         raise TooManyBadLines(
             f"{bad_lines} bad lines in {folder} exceed the limit of {max_bad_lines}"
         )
@@ -113,7 +113,7 @@ def load_csv(
     table: str | None,
     schema: StructType = TRIP_SCHEMA,
     pattern: str | None = "*.csv",
-    max_bad_lines: int = 0,
+    max_bad_lines: int | None = 0,
     mode: str = "truncate",
     required: tuple[str, ...] = (),
     quarantine: str | None = None,
@@ -135,7 +135,7 @@ def load_csv_with_schema_file(
     table: str,
     schema_path: str,
     pattern: str | None = "*.csv",
-    max_bad_lines: int = 0,
+    max_bad_lines: int | None = 0,
     quarantine: str | None = None,
 ) -> LoadResult:
     """Append CSV files under a schema kept as a JSON list of ``{name, type, mode}``.
@@ -175,7 +175,7 @@ def load_ndjson(
     table: str | None,
     schema: StructType = TRIP_JSON_SCHEMA,
     pattern: str | None = "*.json",
-    max_bad_lines: int = 0,
+    max_bad_lines: int | None = 0,
 ) -> LoadResult:
     """Append newline-delimited JSON objects, matched to ``schema`` by field name.
 
@@ -186,14 +186,16 @@ def load_ndjson(
     return _publish(spark, staged, schema, folder, table, "append", max_bad_lines, None)
 
 
-def export_csv(df: DataFrame, folder: str) -> None:
+def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write rows as headerless CSV shards, replacing the folder's contents.
 
+    With ``mode='ignore'`` an existing folder is left as it is.
+
     NULL is written as an unquoted empty field and '' as a quoted one, so a
     strict load under the same schema gives the rows back unchanged.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
@@ -264,6 +266,6 @@ def declare_external_table(
     spark.sql(
         f"CREATE TABLE {table} ({cols}) USING csv "
         f"OPTIONS (sep '{sep}', header '{str(bool(header_lines)).lower()}', quote '', "
-        f"mode 'PERMISSIVE') LOCATION '{location}'"
+        f"mode 'PERMISSIVE', recursiveFileLookup 'true') LOCATION '{location}'"
     )
     return spark.table(table)

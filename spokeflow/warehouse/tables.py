@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import as_date
-from spokeflow.session import new_work_dir
+from spokeflow.session import checkpoint_root, new_name, new_work_dir, prepare
 
 
 class WriteRefused(RuntimeError):
@@ -37,6 +37,14 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{clause}")
 
 
+def work_database(spark: SparkSession, prefix: str = "run") -> str:
+    """A fresh database whose table files live in the shared work folder."""
+    prepare(spark)
+    name = new_name(prefix)
+    ensure_database(spark, name, f"{checkpoint_root(spark)}/{name}.db")
+    return name
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
