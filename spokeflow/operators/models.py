@@ -170,6 +170,20 @@ def fct_daily_by_gender_region(
     ).select(date_lit(day).alias("trip_date"), "region_id", "member_gender", "total_trips")
 
 
+def fct_daily_by_gender_region_all_days(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """``fct_daily_by_gender_region`` for every day with trips."""
+    per_station = (
+        trips.where(F.col("start_date").isNotNull() & F.col("member_gender").isNotNull())
+        .groupBy(utc_day("start_date").alias("trip_date"), "start_station_id", "member_gender")
+        .agg(F.count("trip_id").alias("_trips"))
+    )
+    s = stations.select(F.col("station_id"), F.col("region_id"))
+    joined = per_station.join(s, per_station["start_station_id"] == s["station_id"], "inner")
+    return joined.groupBy("trip_date", "region_id", "member_gender").agg(
+        F.sum("_trips").alias("total_trips")
+    )
+
+
 def fact_with_station(fact: DataFrame, stations_dim: DataFrame) -> DataFrame:
     """Station facts with station and region names from the station dimension."""
     d = stations_dim.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import DEFAULT_DAY
 from spokeflow.jobs.daily import gated_mart
+from spokeflow.jobs.warehouse_build import warehouse_build
 from spokeflow.operators import checks
 from spokeflow.plans import warehouse as wh
 from spokeflow.sources.tables import read_source
@@ -48,6 +49,19 @@ def job_gated_mart(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY)
     )
 
 
+def job_warehouse_build(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Load the raw tables, build dimensions and every day's facts, and store the marts."""
+    return warehouse_build(
+        read_source(spark, source_dir, "regions"),
+        read_source(spark, source_dir, "stations"),
+        read_source(spark, source_dir, "trips"),
+        work_database(spark, "raw"),
+        work_database(spark, "dwh"),
+        work_database(spark, "dm"),
+        day=day,
+    )
+
+
 CHECK_EXPECTED_COUNTS_SQL = """
 SELECT table_name, expected, observed, expected = observed AS passed FROM (
   SELECT 'regions' AS table_name, CAST(6 AS BIGINT) AS expected, (SELECT COUNT(*) FROM regions) AS observed
@@ -74,3 +88,40 @@ HAVING COUNT(*) > 0 AND EXISTS (
   SELECT 1 FROM day_markers WHERE dataset = 'dwh_bikesharing'
   AND table_name = 'fact_trips_daily' AND day = DATE '2025-06-02')
 """
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS object_name, COUNT(*) AS row_count FROM ({sql})"
+
+
+JOB_WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
+    [
+        _count("regions", "SELECT * FROM regions"),
+        _count("stations", "SELECT * FROM stations"),
+        _count("trips", "SELECT * FROM trips"),
+        _count("dim_regions", wh.DIM_REGIONS_SQL),
+        _count("dim_stations", wh.DIM_STATIONS_SQL),
+        _count(
+            "dim_stations_nested",
+            "SELECT DISTINCT r.region_id FROM regions r JOIN stations s ON s.region_id = r.region_id",
+        ),
+        _count(
+            "fct_daily_trips",
+            "SELECT DISTINCT CAST(timezone('UTC', t.start_date) AS DATE), t.start_station_id "
+            "FROM trips t JOIN stations s ON t.start_station_id = s.station_id "
+            "WHERE t.start_date IS NOT NULL",
+        ),
+        _count(
+            "fct_daily_by_gender_region",
+            "SELECT DISTINCT CAST(timezone('UTC', t.start_date) AS DATE), s.region_id, t.member_gender "
+            "FROM trips t JOIN stations s ON t.start_station_id = s.station_id "
+            "WHERE t.start_date IS NOT NULL AND t.member_gender IS NOT NULL",
+        ),
+        _count("bike_trips_daily", wh.BIKE_TRIPS_DAILY_SQL),
+        _count("daily_avg_trip_duration", wh.DAILY_AVG_TRIP_DURATION_SQL),
+        _count("top_regions_by_capacity", wh.TOP_REGIONS_BY_CAPACITY_SQL),
+        _count("top_stations_by_duration", wh.TOP_STATIONS_BY_DURATION_SQL),
+        _count("top_regions_by_shortest_duration", wh.TOP_REGIONS_BY_SHORTEST_DURATION_SQL),
+        _count("top_regions_female_riders", wh.TOP_REGIONS_FEMALE_RIDERS_SQL),
+    ]
+)

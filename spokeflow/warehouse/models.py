@@ -49,6 +49,19 @@ def register_parquet_tables(
         )
 
 
+def create_view(spark: SparkSession, view: str, model: str, **names) -> DataFrame:
+    """Store a model file as a view; ``names`` fill its table-name and literal slots.
+
+    Slots hold identifiers and validated literals only; values are never
+    user text.
+    """
+    db = view.split(".")[0] if "." in view else None
+    if db:
+        ensure_database(spark, db)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {model_text(model).format(**names)}")
+    return spark.table(view)
+
+
 def create_top_stations_view(
     spark: SparkSession,
     view: str,
