@@ -78,7 +78,11 @@ def _publish(
     max_bad_lines: int | None,
     quarantine: str | None,
 ) -> LoadResult:
-    bad_lines = staged.where(F.col("_reason").isNotNull()).count()
+    counts = staged.agg(
+        F.count_if(F.col("_reason").isNotNull()).alias("bad"),
+        F.count_if(F.col("_reason").isNull()).alias("good"),
+    ).first()
+    bad_lines, good_lines = counts["bad"], counts["good"]
     rejects = _rejects(staged, folder)
     if max_bad_lines is not None and bad_lines > max_bad_lines:
         raise TooManyBadLines(
@@ -87,10 +91,10 @@ def _publish(
     good = staged.where(F.col("_reason").isNull()).select(*schema.fieldNames())
     stored = good
     if table is not None:
-        stored = WRITE_MODES[mode](good, table)
+        stored = WRITE_MODES[mode](good, table, staged=True)
     if quarantine is not None and bad_lines:
         rejects.write.mode("append").saveAsTable(quarantine)
-    rows = stored.count() if table is not None else good.count()
+    rows = stored.count() if table is not None and mode == "append" else good_lines
     return LoadResult(stored, rows, bad_lines, good, rejects)
 
 
@@ -240,7 +244,7 @@ def load_headered_csv(
     """Append headered delimited files with inferred types; ``rows`` is the number loaded."""
     staged = stage(read_headered_csv(spark, folder, sep, pattern), "headered-csv")
     loaded = staged.count()
-    stored = WRITE_MODES["append"](staged, table)
+    stored = WRITE_MODES["append"](staged, table, staged=True)
     empty = spark.createDataFrame([], "file_name string, line_no bigint, value string, reason string")
     return LoadResult(stored, loaded, 0, staged, empty)
 

@@ -49,8 +49,14 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Run ``df`` to Parquet files in a fresh work folder and read them back."""
+def stage(df: DataFrame, purpose: str = "stage", staged: bool = False) -> DataFrame:
+    """Run ``df`` to Parquet files in a fresh work folder and read them back.
+
+    ``staged=True`` says ``df`` already reads finished files (a projection or
+    filter of a staged copy), so it is returned as it is.
+    """
+    if staged:
+        return df
     spark = _spark(df)
     path = new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
@@ -78,7 +84,9 @@ def write_create_if_needed(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def write_append(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_append(
+    df: DataFrame, table: str, partition_by: list[str] | None = None, staged: bool = False
+) -> DataFrame:
     """Add rows, matched to the target's columns by name; nothing is removed."""
     spark = _spark(df)
     writer = df.write.mode("append")
@@ -88,28 +96,29 @@ def write_append(df: DataFrame, table: str, partition_by: list[str] | None = Non
     return spark.table(table)
 
 
-def write_truncate(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_truncate(
+    df: DataFrame, table: str, partition_by: list[str] | None = None, staged: bool = False
+) -> DataFrame:
     """Replace the whole table with ``df``; the old rows survive a failing query."""
     spark = _spark(df)
     if table_exists(spark, table):
-        staged = stage(_by_name(df, spark.table(table).columns))
-        staged.write.insertInto(table, overwrite=True)
+        rows = stage(_by_name(df, spark.table(table).columns), staged=staged)
+        rows.write.insertInto(table, overwrite=True)
     else:
-        staged = stage(df)
-        writer = staged.write.mode("overwrite")
+        rows = stage(df, staged=staged)
+        writer = rows.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
     return spark.table(table)
 
 
-def write_if_empty(df: DataFrame, table: str) -> DataFrame:
+def write_if_empty(df: DataFrame, table: str, staged: bool = False) -> DataFrame:
     """Write only into an absent or empty table; otherwise raise and change nothing."""
     spark = _spark(df)
     if table_exists(spark, table) and not spark.table(table).isEmpty():
         raise WriteRefused(f"{table} already holds rows")
-    staged = stage(df)
-    staged.write.mode("append").saveAsTable(table)
+    stage(df, staged=staged).write.mode("append").saveAsTable(table)
     return spark.table(table)
 
 
@@ -117,7 +126,7 @@ WRITE_MODES = {"truncate": write_truncate, "append": write_append, "if_empty": w
 
 
 def replace_day(
-    df: DataFrame, table: str, day: str | dt.date, day_column: str = "trip_date"
+    df: DataFrame, table: str, day: str | dt.date, day_column: str = "trip_date", staged: bool = False
 ) -> DataFrame:
     """Replace exactly one day of a table partitioned by ``day_column``.
 
@@ -126,7 +135,7 @@ def replace_day(
     """
     spark = _spark(df)
     d = as_date(day)
-    staged = stage(df)
+    staged = stage(df, staged=staged)
     outside = staged.where(F.col(day_column).isNull() | (F.col(day_column) != F.lit(d))).limit(1)
     if not outside.isEmpty():
         raise WriteRefused(f"input holds rows outside {d} for {table}")
@@ -149,6 +158,7 @@ def replace_days(
     first: str | dt.date,
     last: str | dt.date,
     day_column: str = "trip_date",
+    staged: bool = False,
 ) -> DataFrame:
     """Replace every day of an inclusive range in one write; days without rows are cleared.
 
@@ -158,7 +168,7 @@ def replace_days(
     """
     spark = _spark(df)
     a, b = as_date(first), as_date(last)
-    staged = stage(df)
+    staged = stage(df, staged=staged)
     outside = staged.where(
         F.col(day_column).isNull() | (F.col(day_column) < F.lit(a)) | (F.col(day_column) > F.lit(b))
     ).limit(1)
