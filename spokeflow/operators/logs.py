@@ -32,6 +32,16 @@ def article_count(fields: DataFrame, pattern: str = "/article") -> DataFrame:
     return article_hits(fields, pattern).groupBy("url").agg(F.count(F.lit(1)).alias("count"))
 
 
+def article_count_sql(fields: DataFrame, view: str = "log_fields", pattern: str = "%/article%") -> DataFrame:
+    """Article hit counts written in SQL over a temporary view of the parsed lines."""
+    spark = fields.sparkSession
+    fields.createOrReplaceTempView(view)
+    return spark.sql(
+        f"SELECT url, COUNT(*) AS count FROM {view} WHERE url LIKE :pattern GROUP BY url",
+        args={"pattern": pattern},
+    )
+
+
 def fixed_size_sample(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:
     """``min(n, rows)`` distinct rows drawn uniformly without replacement.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.operators import logs
+from spokeflow.operators import filters, logs
 from spokeflow.sources.tables import read_source
 
 SAMPLE_SIZE = 19
@@ -25,6 +25,16 @@ def fixed_size_sample(
     return logs.fixed_size_sample(log_fields(spark, source_dir), n, seed, ["file_name", "line_no"])
 
 
+def temp_view_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Article counts through a named temporary view and a SQL query."""
+    return logs.article_count_sql(log_fields(spark, source_dir))
+
+
+def article_lines(spark: SparkSession, source_dir: str, pattern: str = "%/article%") -> DataFrame:
+    """Parsed log lines whose request URL matches a LIKE pattern."""
+    return filters.like(log_fields(spark, source_dir), "url", pattern)
+
+
 def preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     return logs.preview(article_count(spark, source_dir), n)
 
@@ -42,3 +52,7 @@ SELECT url, COUNT(*) AS count FROM (
 WHERE strpos(url, '/article') > 0
 GROUP BY url
 """
+
+ARTICLE_LINES_SQL = LOG_FIELDS_SQL.replace(
+    "FROM access_log_lines", "FROM access_log_lines WHERE string_split(value, ' ')[7] LIKE '%/article%'"
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import DEFAULT_DAY
-from spokeflow.operators import marts, models, quality
+from spokeflow.operators import filters, marts, models, quality
 from spokeflow.sources.tables import read_source
 
 
@@ -67,6 +67,21 @@ def fact_with_region(spark: SparkSession, source_dir: str, day: str = DEFAULT_DA
     )
 
 
+def stations_with_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations whose region id is neither NULL nor empty."""
+    return filters.non_empty(_t(spark, source_dir, "stations"), "region_id")
+
+
+def trips_with_gender(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Trips of one day with a known member gender."""
+    return filters.on_day_not_null(_t(spark, source_dir, "trips"), day, "member_gender")
+
+
+def female_region_facts(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Gender and region facts of one day for the exact gender 'Female'."""
+    return filters.equals_on_day(fact_with_region(spark, source_dir, day), day, "member_gender", "Female")
+
+
 def bike_trips_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.bike_trips_daily(models.fact_trips_all_days(_t(spark, source_dir, "trips")))
 
@@ -272,3 +287,9 @@ WHERE trip_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-07'
 FACT_DAY_MARKER_SQL = """
 SELECT 'dwh_bikesharing' AS dataset, 'fact_trips_daily' AS table_name, DATE '2025-06-02' AS day
 """
+
+STATIONS_WITH_REGION_SQL = "SELECT * FROM stations WHERE region_id <> ''"
+
+TRIPS_WITH_GENDER_SQL = f"SELECT * FROM trips WHERE {_TRIP_DAY} = {_DAY} AND member_gender IS NOT NULL"
+
+FEMALE_REGION_FACTS_SQL = f"SELECT * FROM ({FACT_WITH_REGION_SQL}) WHERE member_gender = 'Female'"
