@@ -14,7 +14,7 @@ from spokeflow.functions.dates import as_date
 from spokeflow.plans import logs as log_plans
 from spokeflow.plans import warehouse as wh
 from spokeflow.schemas import REGION_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from spokeflow.session import new_name, new_work_dir
+from spokeflow.session import checkpoint_root, new_name, new_work_dir
 from spokeflow.sources.landing import export_csv, read_csv_export
 from spokeflow.sources.tables import read_source
 from spokeflow.warehouse import models as sqlmodels
@@ -46,7 +46,10 @@ def text_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_create_if_needed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create an absent database and table, then append the region dimension."""
-    return tables.write_create_if_needed(wh.dim_regions(spark, source_dir), f"{new_name('dwh')}.dim_regions")
+    db = new_name("dwh")
+    return tables.write_create_if_needed(
+        wh.dim_regions(spark, source_dir), f"{db}.dim_regions", f"{checkpoint_root(spark)}/{db}.db"
+    )
 
 
 def write_truncate(spark: SparkSession, source_dir: str) -> DataFrame:

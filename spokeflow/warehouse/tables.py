@@ -74,12 +74,16 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def write_create_if_needed(df: DataFrame, table: str) -> DataFrame:
-    """Create the database and table when absent, then append the rows."""
+def write_create_if_needed(df: DataFrame, table: str, database_location: str | None = None) -> DataFrame:
+    """Create the database and table when absent, then append the rows.
+
+    ``database_location`` places a newly created database; an existing one is
+    left where and as it is.
+    """
     spark = _spark(df)
     db = database_of(table)
     if db:
-        ensure_database(spark, db)
+        ensure_database(spark, db, database_location)
     df.write.mode("append").saveAsTable(table)
     return spark.table(table)
 
