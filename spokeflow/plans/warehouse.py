@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import DEFAULT_DAY
-from spokeflow.operators import filters, marts, models, quality
+from spokeflow.operators import filters, landing_quality, marts, models, quality
 from spokeflow.sources.tables import read_source
 
 
@@ -82,6 +82,11 @@ def female_region_facts(spark: SparkSession, source_dir: str, day: str = DEFAULT
     return filters.equals_on_day(fact_with_region(spark, source_dir, day), day, "member_gender", "Female")
 
 
+def late_landed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed trip lines that sit in a day folder later than their start day."""
+    return landing_quality.late_landed_trips(_t(spark, source_dir, "trip_csv_lines"))
+
+
 def bike_trips_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.bike_trips_daily(models.fact_trips_all_days(_t(spark, source_dir, "trips")))
 
