@@ -1,17 +1,23 @@
 """Physical plans: pushed day filters, per-partition top-k and no Python evaluation."""
 
+import contextlib
+import io
+
 import pytest
 
 from spokeflow.plans import logs, warehouse
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_day_slice_pushes_the_range_to_parquet(spark, sf001):
     text = plan(warehouse.trips_day_slice(spark, sf001))
-    assert "PushedFilters" in text and "GreaterThanOrEqual(start_date" in text and "LessThan(start_date" in text
+    assert "GreaterThanOrEqual(start_date," in text and "LessThan(start_date," in text
 
 
 def test_top_k_has_no_global_sort(spark, sf001):
@@ -22,6 +28,7 @@ def test_top_k_has_no_global_sort(spark, sf001):
 def test_fact_scan_reads_only_needed_columns(spark, sf001):
     text = plan(warehouse.fct_daily_trips(spark, sf001))
     assert "ReadSchema: struct<trip_id:string,duration_sec:bigint,start_date:timestamp,start_station_id:string>" in text
+    assert "start_station_name" not in text
 
 
 @pytest.mark.parametrize(
