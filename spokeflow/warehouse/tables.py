@@ -147,12 +147,15 @@ def replace_day(
         staged.write.partitionBy(day_column).mode("append").saveAsTable(table)
         return spark.table(table)
     columns = [c for c in spark.table(table).columns if c != day_column]
-    staged.createOrReplaceTempView("_spokeflow_day_rows")
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = DATE '{d.isoformat()}') "
-        f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM _spokeflow_day_rows"
-    )
-    spark.catalog.dropTempView("_spokeflow_day_rows")
+    view = new_name("day_rows")
+    staged.createOrReplaceTempView(view)
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = DATE '{d.isoformat()}') "
+            f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
     return spark.table(table)
 
 
@@ -192,15 +195,18 @@ def replace_days(
         spark.conf.set(key, before)
     others = [c for c in columns if c != day_column]
     empty = spark.createDataFrame([], spark.table(table).select(*others).schema)
-    empty.createOrReplaceTempView("_spokeflow_no_rows")
-    for i in range((b - a).days + 1):
-        d = a + dt.timedelta(days=i)
-        if d not in present:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = DATE '{d.isoformat()}') "
-                f"SELECT {', '.join(f'`{c}`' for c in others)} FROM _spokeflow_no_rows"
-            )
-    spark.catalog.dropTempView("_spokeflow_no_rows")
+    view = new_name("no_rows")
+    empty.createOrReplaceTempView(view)
+    try:
+        for i in range((b - a).days + 1):
+            d = a + dt.timedelta(days=i)
+            if d not in present:
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = DATE '{d.isoformat()}') "
+                    f"SELECT {', '.join(f'`{c}`' for c in others)} FROM {view}"
+                )
+    finally:
+        spark.catalog.dropTempView(view)
     return spark.table(table)
 
 
