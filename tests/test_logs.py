@@ -89,3 +89,16 @@ def test_preview_rows_come_from_result(spark, data_dir):
     shown = plans.preview(spark, source).collect()
     assert len(shown) == min(5, len(full))
     assert all(full[r.url] == r["count"] for r in shown)
+
+
+def test_json_lines_keep_null_keys(spark):
+    import json
+    import os
+    import tempfile
+
+    from spokeflow.jobs.logs import write_json_lines
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/j"
+    write_json_lines(logs.log_fields(_lines(spark, ["short"]), keep=()), out)
+    texts = [line for f in os.listdir(out) if f.endswith(".txt") for line in open(os.path.join(out, f))]
+    assert [json.loads(t) for t in texts] == [{"ip": "short", "date": None, "method": None, "url": None}]
