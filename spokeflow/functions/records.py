@@ -118,7 +118,8 @@ def json_object(line: Column) -> tuple[Column, Column]:
     return doc, F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
 
 
-_JSON_INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# Type names a JSON integer can take inside a parsed document.
+JSON_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_json_object(
@@ -143,10 +144,10 @@ def parse_json_object(
         elif isinstance(kind, TimestampType):
             value = F.when(vtype == "STRING", parse_utc_text(text, timestamp_pattern))
         elif isinstance(kind, (LongType, IntegerType)):
-            value = F.when(vtype.isin(*_JSON_INTEGER), F.try_variant_get(doc, f"$.{field.name}", kind.simpleString()))
+            value = F.when(vtype.isin(*JSON_INTEGER_TYPES), F.try_variant_get(doc, f"$.{field.name}", kind.simpleString()))
         elif isinstance(kind, DoubleType):
             value = F.when(
-                vtype.isin(*_JSON_INTEGER) | vtype.startswith("DECIMAL") | (vtype == "DOUBLE"),
+                vtype.isin(*JSON_INTEGER_TYPES) | vtype.startswith("DECIMAL") | (vtype == "DOUBLE"),
                 F.try_variant_get(doc, f"$.{field.name}", "double"),
             )
         else:

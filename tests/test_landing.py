@@ -58,6 +58,7 @@ def test_bad_lines_fail_the_load_and_keep_the_target(spark, db):
     _write(root, "a/trips-1.csv", good + "\n")
     landing.load_csv(spark, root, f"{db}.trips")
     bad_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # a header line, a fractional duration and a cut line: made up for the test
     header = ",".join(TRIP_COLUMNS)
     _write(bad_root, "a/trips-1.csv", "\n".join([header, good, _trip_line("2", "1.5"), "x,y"]) + "\n")
     with pytest.raises(landing.TooManyBadLines):
@@ -74,7 +75,7 @@ def test_bad_lines_fail_the_load_and_keep_the_target(spark, db):
 def test_line_numbers_follow_files_across_splits(spark, db):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = [_trip_line(str(i)) for i in range(3000)]
-    lines[2500] = "broken"
+    lines[2500] = "broken"  # a corrupted line made up for the test
     _write(root, "big/trips.csv", "\n".join(lines) + "\n")
     key = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(key)
@@ -101,6 +102,7 @@ def test_schema_file_load_quarantines_required_nulls(spark, db):
 
 def test_ndjson_types_by_name(spark, db):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up JSON lines, some deliberately malformed for the test
     lines = [
         '{"trip_id": "1", "duration_sec": 5, "start_date": "2025-06-02 01:00:00.5 UTC", "zz": 1}',
         '{"member_gender": "Fran\\u00e7", "trip_id": "2"}',
