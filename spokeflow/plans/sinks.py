@@ -52,12 +52,9 @@ def write_create_if_needed(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def write_truncate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace a table holding older rows with the station dimension."""
-    db = tables.work_database(spark, "dwh")
-    target = f"{db}.dim_stations"
-    older = wh.dim_stations(spark, source_dir).limit(1)
-    tables.write_append(older.select("capacity", "region_name", "station_name", "station_id"), target)
+def write_truncate(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Replace a table (by default a new one) with the station dimension, staged first."""
+    target = target or f"{tables.work_database(spark, 'dwh')}.dim_stations"
     stored = tables.write_truncate(wh.dim_stations(spark, source_dir), target)
     return stored.select("station_id", "station_name", "region_name", "capacity")
 
