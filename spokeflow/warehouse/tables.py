@@ -140,7 +140,7 @@ def replace_day(
     spark = _spark(df)
     d = as_date(day)
     staged = stage(df, staged=staged)
-    outside = staged.where(F.col(day_column).isNull() | (F.col(day_column) != F.lit(d))).limit(1)
+    outside = staged.where(F.col(day_column).isNull() | (F.col(day_column) != F.lit(d)))
     if not outside.isEmpty():
         raise WriteRefused(f"input holds rows outside {d} for {table}")
     if not table_exists(spark, table):
@@ -178,7 +178,7 @@ def replace_days(
     staged = stage(df, staged=staged)
     outside = staged.where(
         F.col(day_column).isNull() | (F.col(day_column) < F.lit(a)) | (F.col(day_column) > F.lit(b))
-    ).limit(1)
+    )
     if not outside.isEmpty():
         raise WriteRefused(f"input holds rows outside {a}..{b} for {table}")
     if not table_exists(spark, table):
