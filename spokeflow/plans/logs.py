@@ -56,3 +56,5 @@ GROUP BY url
 ARTICLE_LINES_SQL = LOG_FIELDS_SQL.replace(
     "FROM access_log_lines", "FROM access_log_lines WHERE string_split(value, ' ')[7] LIKE '%/article%'"
 )
+
+TEMP_VIEW_ARTICLE_COUNT_SQL = ARTICLE_COUNT_SQL

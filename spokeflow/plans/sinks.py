@@ -13,6 +13,14 @@ from spokeflow.jobs.logs import ARTICLE_COUNT_SCHEMA, read_json_lines, write_jso
 from spokeflow.functions.dates import as_date
 from spokeflow.plans import logs as log_plans
 from spokeflow.plans import warehouse as wh
+from spokeflow.plans.logs import ARTICLE_COUNT_SQL
+from spokeflow.plans.warehouse import (
+    DIM_REGIONS_SQL,
+    FACT_TRIPS_DAILY_SQL,
+    FCT_DAILY_TRIPS_SQL,
+    SUM_TOTAL_TRIPS_DAILY_SQL,
+    TOP_STATIONS_BY_DURATION_SQL,
+)
 from spokeflow.schemas import REGION_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from spokeflow.session import checkpoint_root, new_name, new_work_dir
 from spokeflow.sources.landing import export_csv, read_csv_export
@@ -122,3 +130,29 @@ def landing_snapshot(
     base = new_work_dir(spark, "lake-regions")
     regions = read_source(spark, source_dir, "regions").select(*REGION_SCHEMA.fieldNames())
     return land_snapshot(regions, base, day, mode)
+
+
+# Plain-SQL statements of what the sink queries read back, for DuckDB over the
+# source tables (default day 2025-06-02).
+CSV_EXPORT_SQL = "SELECT * FROM trips"
+
+TABLE_COPY_SQL = "SELECT * FROM trips"
+
+TEXT_EXPORT_SQL = ARTICLE_COUNT_SQL
+
+WRITE_CREATE_IF_NEEDED_SQL = DIM_REGIONS_SQL
+
+WRITE_APPEND_SQL = """
+SELECT t.* FROM trips t, (VALUES (1), (2)) AS copies(n)
+WHERE CAST(timezone('UTC', t.start_date) AS DATE) = DATE '2025-06-02'
+"""
+
+WRITE_IF_EMPTY_SQL = FACT_TRIPS_DAILY_SQL
+
+PARTITIONED_REPLACE_SQL = SUM_TOTAL_TRIPS_DAILY_SQL
+
+SQL_MODEL_SQL = FCT_DAILY_TRIPS_SQL
+
+MART_VIEW_SQL = TOP_STATIONS_BY_DURATION_SQL
+
+LANDING_SNAPSHOT_SQL = DIM_REGIONS_SQL

@@ -153,13 +153,9 @@ SELECT s.station_id, s.name AS station_name, r.name AS region_name, s.capacity
 FROM stations s JOIN regions r ON s.region_id = CAST(r.region_id AS VARCHAR)
 """
 
-TRIPS_SQL = "SELECT * FROM trips"
 
 TRIPS_DAY_SLICE_SQL = f"SELECT * FROM trips WHERE {_TRIP_DAY} = {_DAY}"
 
-TRIPS_DAY_SLICE_TWICE_SQL = f"""
-SELECT t.* FROM trips t, (VALUES (1), (2)) AS copies(n) WHERE {_TRIP_DAY} = {_DAY}
-"""
 
 TRIPS_WITH_STATION_SQL = f"""
 SELECT t.trip_id, t.start_date, t.start_station_id, t.duration_sec, t.member_gender,
@@ -269,29 +265,6 @@ DUPLICATE_STATION_IDS_SQL = """
 SELECT station_id, COUNT(*) AS cnt_station FROM stations GROUP BY station_id HAVING COUNT(*) > 1
 """
 
-STATIONS_SQL = "SELECT station_id, name, region_id, capacity FROM stations"
-
-STATION_SNAPSHOTS_SQL = """
-SELECT CAST(l AS BIGINT) AS snapshot_limit, station_id, name, region_id, capacity
-FROM stations, (VALUES (200), (400)) AS limits(l)
-WHERE regexp_full_match(station_id, '[+-]?[0-9]+') AND CAST(station_id AS DECIMAL(38,0)) <= l
-"""
-
-FACT_TRIPS_ALL_DAYS_SQL = f"""
-SELECT {_TRIP_DAY} AS trip_date, start_station_id, COUNT(trip_id) AS total_trips,
-       CAST(SUM(duration_sec) AS BIGINT) AS sum_duration_sec, AVG(duration_sec) AS avg_duration_sec
-FROM trips WHERE start_date IS NOT NULL
-GROUP BY 1, 2
-"""
-
-FACT_TRIPS_FIRST_WEEK_SQL = f"""
-SELECT * FROM ({FACT_TRIPS_ALL_DAYS_SQL})
-WHERE trip_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-07'
-"""
-
-FACT_DAY_MARKER_SQL = """
-SELECT 'dwh_bikesharing' AS dataset, 'fact_trips_daily' AS table_name, DATE '2025-06-02' AS day
-"""
 
 STATIONS_WITH_REGION_SQL = "SELECT * FROM stations WHERE region_id <> ''"
 
