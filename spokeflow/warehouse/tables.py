@@ -10,6 +10,8 @@ plain Parquet tables: one writer per table at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,29 +102,57 @@ def write_append(
     return spark.table(table)
 
 
+def _table_facts(spark: SparkSession, table: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return {r.col_name: r.data_type for r in rows if r.col_name in ("Location", "Provider")}
+
+
+def _next_version(location: str) -> str:
+    """A fresh sibling folder for the next version of a table's files."""
+    base = re.sub(r"__v[0-9a-f]{12}$", "", location.rstrip("/"))
+    return f"{base}__v{uuid.uuid4().hex[:12]}"
+
+
 def write_truncate(
     df: DataFrame, table: str, partition_by: list[str] | None = None, staged: bool = False
 ) -> DataFrame:
-    """Replace the whole table with ``df``; the old rows survive a failing query."""
+    """Replace the whole table with ``df``; the old rows survive a failing query.
+
+    An existing unpartitioned Parquet table gets the new rows written once
+    into a new version folder beside its current one; only after that write
+    succeeded does the table switch to it, a single catalog change.  The
+    previous version folder is left in place for rollback and retention.
+    Partitioned tables stage the rows first and then overwrite all partitions.
+    """
     spark = _spark(df)
-    if table_exists(spark, table):
-        rows = stage(_by_name(df, spark.table(table).columns), staged=staged)
-        rows.write.insertInto(table, overwrite=True)
-    else:
-        rows = stage(df, staged=staged)
-        writer = rows.write.mode("overwrite")
+    if not table_exists(spark, table):
+        # a failing query creates no table, so there is nothing to protect
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
+        return spark.table(table)
+    rows = _by_name(df, spark.table(table).columns)
+    facts = _table_facts(spark, table)
+    if _partition_columns(spark, table) or facts.get("Provider", "").lower() != "parquet":
+        stage(rows, staged=staged).write.insertInto(table, overwrite=True)
+        return spark.table(table)
+    version = _next_version(facts["Location"])
+    rows.write.mode("errorifexists").parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
 
 
 def write_if_empty(df: DataFrame, table: str, staged: bool = False) -> DataFrame:
-    """Write only into an absent or empty table; otherwise raise and change nothing."""
+    """Write only into an absent or empty table; otherwise raise and change nothing.
+
+    The append commits as one Spark job, so a failing query adds no rows.
+    """
     spark = _spark(df)
     if table_exists(spark, table) and not spark.table(table).isEmpty():
         raise WriteRefused(f"{table} already holds rows")
-    stage(df, staged=staged).write.mode("append").saveAsTable(table)
+    df.write.mode("append").saveAsTable(table)
     return spark.table(table)
 
 
