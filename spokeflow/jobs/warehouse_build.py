@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeflow import DEFAULT_DAY
 from spokeflow.functions.dates import as_date
+from spokeflow.jobs.daily import in_parallel
 from spokeflow.operators import checks, models
 from spokeflow.warehouse import tables
 from spokeflow.warehouse.models import create_top_stations_view, create_view
@@ -40,38 +41,46 @@ def warehouse_build(
     d = as_date(day).isoformat()
 
     written: dict[str, DataFrame] = {}
-    for name, source in (("regions", regions), ("stations", stations), ("trips", trips)):
-        written[name] = tables.write_truncate(source, f"{raw}.{name}")
+    sources = {"regions": regions, "stations": stations, "trips": trips}
+    stored = in_parallel(
+        *[lambda n=n, df=df: tables.write_truncate(df, f"{raw}.{n}") for n, df in sources.items()]
+    )
+    written.update(zip(sources, stored))
+    source_counts = in_parallel(*[lambda df=df: df.count() for df in sources.values()])
     report = checks.expected_counts(
-        spark,
-        {n: written[n] for n in ("regions", "stations", "trips")},
-        {n: c for n, c in zip(
-            ("regions", "stations", "trips"),
-            [regions.count(), stations.count(), trips.count()],
-        )},
+        spark, {n: written[n] for n in sources}, dict(zip(sources, source_counts))
     )
     failed = report.where(~F.col("passed")).collect()
     if failed:
         raise checks.CheckFailed(f"raw row counts differ from their sources: {failed}", report)
 
-    raw_regions, raw_stations, raw_trips = (spark.table(f"{raw}.{n}") for n in ("regions", "stations", "trips"))
-    written["dim_regions"] = tables.write_truncate(models.dim_regions(raw_regions), f"{dwh}.dim_regions")
-    written["dim_stations"] = tables.write_truncate(
-        models.dim_stations(raw_stations, raw_regions), f"{dwh}.dim_stations"
-    )
-    written["dim_stations_nested"] = tables.write_truncate(
-        models.dim_stations_nested(raw_regions, raw_stations), f"{dwh}.dim_stations_nested"
-    )
-    written["fct_daily_trips"] = tables.write_truncate(
-        _only_days(models.fct_daily_trips_all_days(raw_trips, raw_stations), fact_days),
-        f"{dwh}.fct_daily_trips",
-        ["trip_date"],
-    )
-    written["fct_daily_by_gender_region"] = tables.write_truncate(
-        _only_days(models.fct_daily_by_gender_region_all_days(raw_trips, raw_stations), fact_days),
-        f"{dwh}.fct_daily_by_gender_region",
-        ["trip_date"],
+    raw_regions, raw_stations, raw_trips = (spark.table(f"{raw}.{n}") for n in sources)
+    models_to_write = {
+        "dim_regions": (models.dim_regions(raw_regions), f"{dwh}.dim_regions", None),
+        "dim_stations": (models.dim_stations(raw_stations, raw_regions), f"{dwh}.dim_stations", None),
+        "dim_stations_nested": (
+            models.dim_stations_nested(raw_regions, raw_stations),
+            f"{dwh}.dim_stations_nested",
+            None,
+        ),
+        "fct_daily_trips": (
+            _only_days(models.fct_daily_trips_all_days(raw_trips, raw_stations), fact_days),
+            f"{dwh}.fct_daily_trips",
+            ["trip_date"],
+        ),
+        "fct_daily_by_gender_region": (
+            _only_days(models.fct_daily_by_gender_region_all_days(raw_trips, raw_stations), fact_days),
+            f"{dwh}.fct_daily_by_gender_region",
+            ["trip_date"],
+        ),
+    }
+    stored = in_parallel(
+        *[
+            lambda df=df, target=target, parts=parts: tables.write_truncate(df, target, parts)
+            for df, target, parts in models_to_write.values()
+        ]
     )
+    written.update(zip(models_to_write, stored))
 
     fact, dim = f"{dwh}.fct_daily_trips", f"{dwh}.dim_stations"
     written["bike_trips_daily"] = create_view(
