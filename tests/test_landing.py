@@ -156,3 +156,28 @@ def test_station_export_round_trip(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/s"
     landing.export_csv(df, out)
     assert sorted(landing.read_csv_export(spark, out, STATION_SCHEMA).collect()) == sorted(df.collect())
+
+
+def test_line_numbers_with_packed_small_files_and_split_large_file(spark):
+    from spokeflow.sources.text import numbered_lines
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    want = set()
+    for f in range(30):
+        lines = [f"small {f} line {i}" for i in range(1 + f % 7)]
+        _write(root, f"d{f % 3}/s{f}.txt", "\n".join(lines) + "\n")
+        want |= {(f"d{f % 3}/s{f}.txt", i + 1, v) for i, v in enumerate(lines)}
+    big = [f"big line {i} " + "x" * (i % 50) for i in range(8000)]
+    big[10] = ""
+    _write(root, "big/b.txt", "\n".join(big) + "\n")
+    want |= {("big/b.txt", i + 1, v) for i, v in enumerate(big)}
+    settings = {"spark.sql.files.maxPartitionBytes": str(32 * 1024), "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = {tuple(r) for r in numbered_lines(spark, root, "*.txt").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == want
