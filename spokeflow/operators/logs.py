@@ -46,7 +46,8 @@ def fixed_size_sample(df: DataFrame, n: int, seed: int, key: list[str]) -> DataF
     """``min(n, rows)`` distinct rows drawn uniformly without replacement.
 
     Each row gets a seeded 64-bit hash of its unique ``key`` as a random
-    priority and the ``n`` smallest win.  Spark plans this as a per-partition
+    priority and the ``n`` smallest win.  Draw before parsing, so only the
+    drawn rows are parsed.  Spark plans this as a per-partition
     top-n followed by a merge of n rows per partition, so no shuffle or sort
     of the input happens, and the draw is the same on any recomputation.
     """

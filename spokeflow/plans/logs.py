@@ -22,7 +22,9 @@ def article_count(spark: SparkSession, source_dir: str, pattern: str = "/article
 def fixed_size_sample(
     spark: SparkSession, source_dir: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    return logs.fixed_size_sample(log_fields(spark, source_dir), n, seed, ["file_name", "line_no"])
+    lines = read_source(spark, source_dir, "access_log_lines")
+    drawn = logs.fixed_size_sample(lines, n, seed, ["file_name", "line_no"])
+    return logs.log_fields(drawn)
 
 
 def temp_view_sql(spark: SparkSession, source_dir: str) -> DataFrame:
