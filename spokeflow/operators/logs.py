@@ -42,6 +42,17 @@ def article_count_sql(fields: DataFrame, view: str = "log_fields", pattern: str
     )
 
 
+def article_count_from_lines(lines: DataFrame, pattern: str = "/article") -> DataFrame:
+    """Article hit counts straight from raw lines.
+
+    A request URL can only contain ``pattern`` when the whole line does, so
+    lines without it are dropped before any splitting; the URL test still
+    decides.
+    """
+    candidates = lines.where(F.col("value").contains(pattern))
+    return article_count(log_fields(candidates, keep=()), pattern)
+
+
 def fixed_size_sample(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:
     """``min(n, rows)`` distinct rows drawn uniformly without replacement.
 

@@ -16,7 +16,7 @@ def log_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def article_count(spark: SparkSession, source_dir: str, pattern: str = "/article") -> DataFrame:
-    return logs.article_count(log_fields(spark, source_dir), pattern)
+    return logs.article_count_from_lines(read_source(spark, source_dir, "access_log_lines"), pattern)
 
 
 def fixed_size_sample(
