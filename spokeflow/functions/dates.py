@@ -52,12 +52,6 @@ def date_lit(day: str | dt.date) -> Column:
     return F.lit(as_date(day))
 
 
-def days_between(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
-    """Every date from ``first`` to ``last`` inclusive."""
-    a, b = as_date(first), as_date(last)
-    return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
-
-
 def nodash(day: str | dt.date) -> str:
     """``YYYYMMDD`` form of a day, as used in dated folder names."""
     return as_date(day).strftime("%Y%m%d")
