@@ -202,6 +202,11 @@ def replace_days(
     Days present in the input replace their partitions through dynamic
     partition overwrite.  Days of the range missing from the input are then
     cleared one by one; only that short day list reaches the driver.
+
+    Dynamic overwrite is switched on in the session for this write only (the
+    writer option is not honoured for catalog tables), so do not run another
+    partitioned-table overwrite in the same session at the same time;
+    unpartitioned tables are not affected.
     """
     spark = _spark(df)
     a, b = as_date(first), as_date(last)
