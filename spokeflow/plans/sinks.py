@@ -30,9 +30,9 @@ from spokeflow.warehouse import tables
 from spokeflow.warehouse.files import land_snapshot
 
 
-def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Export the trip table as headerless CSV shards and read the folder back."""
-    folder = new_work_dir(spark, "trips-export")
+    folder = folder or new_work_dir(spark, "trips-export")
     export_csv(read_source(spark, source_dir, "trips").select(*TRIP_COLUMNS), folder)
     return read_csv_export(spark, folder, TRIP_SCHEMA)
 
@@ -45,9 +45,9 @@ def table_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.write_truncate(spark.table(f"{public}.trips"), f"{raw}.trips")
 
 
-def text_export(spark: SparkSession, source_dir: str) -> DataFrame:
+def text_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Write the article counts as one JSON object per line and parse them back."""
-    folder = new_work_dir(spark, "article-json")
+    folder = folder or new_work_dir(spark, "article-json")
     write_json_lines(log_plans.article_count(spark, source_dir), folder)
     return read_json_lines(spark, folder, ARTICLE_COUNT_SCHEMA)
 
@@ -124,10 +124,14 @@ def mart_view(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY) -> D
 
 
 def landing_snapshot(
-    spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY, mode: str = "overwrite"
+    spark: SparkSession,
+    source_dir: str,
+    day: str = DEFAULT_DAY,
+    mode: str = "overwrite",
+    base: str | None = None,
 ) -> DataFrame:
     """Land the regions in the day's dated folder of a lake path and read it back."""
-    base = new_work_dir(spark, "lake-regions")
+    base = base or new_work_dir(spark, "lake-regions")
     regions = read_source(spark, source_dir, "regions").select(*REGION_SCHEMA.fieldNames())
     return land_snapshot(regions, base, day, mode)
 

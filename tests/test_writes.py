@@ -102,3 +102,17 @@ def test_sql_model_binds_parameters_and_view_follows_tables(spark, db):
     assert [tuple(r) for r in view.collect()] == [(D2, "Ten", 50)]
     tables.write_truncate(dim.withColumn("station_name", F.lit("Renamed")), f"{db}.dim")
     assert [r.station_name for r in spark.table(f"{db}.top").collect()] == ["Renamed"]
+
+
+def test_landing_snapshot_ignore_keeps_an_existing_day(spark, sf001):
+    import tempfile
+
+    from spokeflow.plans import sinks
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lake"
+    first = sinks.landing_snapshot(spark, sf001, "2025-06-02", "overwrite", base).count()
+    other = sinks.landing_snapshot(spark, sf001, "2025-06-03", "ignore", base).count()
+    again = sinks.landing_snapshot(spark, sf001, "2025-06-02", "ignore", base).count()
+    assert first == other == again == 8
+    import os
+    assert sorted(os.listdir(base)) == ["20250602", "20250603"]
