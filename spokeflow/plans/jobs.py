@@ -12,7 +12,7 @@ from spokeflow.plans import warehouse as wh
 from spokeflow.sources.tables import read_source
 from spokeflow.warehouse.tables import work_database
 
-# Row counts the warehouse exercise expects after loading its sample sources.
+# Default expected row counts of the sample warehouse sources.
 EXPECTED_RAW_COUNTS = {"regions": 6, "stations": 342, "trips": 4627}
 
 
