@@ -68,7 +68,15 @@ def trips_day_slice(trips: DataFrame, day: str | dt.date) -> DataFrame:
 
 
 def trips_with_station(trips: DataFrame, stations: DataFrame, day: str | dt.date) -> DataFrame:
-    """Trips of one day with their start station's row attached."""
+    """Trips of one day with their start station's row attached.
+
+    This join keeps every trip row, so it cannot be pre-aggregated.  A hot
+    start station (one key holding a large share of the trips) is handled by
+    adaptive execution: a station table under the broadcast threshold is
+    broadcast, and otherwise the sort-merge join's oversized partition for the
+    hot key is split across tasks, each joined with that key's few station
+    rows.
+    """
     t = trips_day_slice(trips, day).select(
         "trip_id", "start_date", "start_station_id", "duration_sec", "member_gender"
     )
