@@ -116,3 +116,21 @@ def test_landing_snapshot_ignore_keeps_an_existing_day(spark, sf001):
     assert first == other == again == 8
     import os
     assert sorted(os.listdir(base)) == ["20250602", "20250603"]
+
+
+def test_truncate_switches_to_a_new_version_and_keeps_the_old(spark, db):
+    import os
+
+    target = f"{db}.versions"
+
+    def location():
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    tables.write_truncate(spark.createDataFrame([(D1, "a", 1)], SCHEMA), target)
+    first = location()
+    tables.write_truncate(spark.createDataFrame([(D2, "b", 2)], SCHEMA), target)
+    second = location()
+    assert first != second and "__v" in second
+    assert os.path.isdir(first.replace("file:", "", 1))
+    assert rows(spark.table(target)) == [(D2, "b", 2)]
