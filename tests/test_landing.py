@@ -181,3 +181,12 @@ def test_line_numbers_with_packed_small_files_and_split_large_file(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert got == want
+
+
+def test_file_names_with_spaces_and_plus_are_relative(spark):
+    from spokeflow.sources.text import numbered_lines
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/a b+c"
+    _write(root, "sub/f 1%.txt", "x\ny\n")
+    got = sorted(tuple(r) for r in numbered_lines(spark, root, "*.txt").collect())
+    assert got == [("sub/f 1%.txt", 1, "x"), ("sub/f 1%.txt", 2, "y")]
