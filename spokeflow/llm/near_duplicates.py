@@ -35,7 +35,7 @@ NEAR_PERCENT = 2 * PERCENT - 100
 # Estimates this far below the threshold (over five standard errors) are dropped.
 ESTIMATE_PERCENT = 45
 PIVOT_ROUNDS = 3
-BLOCK = 128
+BLOCK = 512
 
 
 def with_shingles(docs: DataFrame) -> DataFrame:
@@ -150,6 +150,20 @@ def _linked_in_blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
     return cells.groupBy("group", "i", "j").applyInPandas(_block_links, "a long, b long")
 
 
+def _around_pivots(compared: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (group, node, probe) of nodes within a pivot's reach that still need comparing.
+
+    Only nodes that no link has joined to the pivot yet are probes; a group
+    without probes adds nothing and is left out.
+    """
+    joined = connected_components(links)
+    label = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_label"))
+    near = compared.where(F.col("percent") >= NEAR_PERCENT).join(label("a"), "a", "left").join(label("b"), "b", "left")
+    apart = F.coalesce("a_label", "a") != F.coalesce("b_label", "b")
+    members = stored(near.select(F.col("a").alias("group"), F.col("b").alias("node"), apart.alias("probe")), "near-pivots")
+    return members.join(members.where("probe").select("group").distinct(), "group")
+
+
 def similar_pairs(lists: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) that join all nodes with similar sets, through pivots and blocks."""
     links = None
@@ -162,12 +176,9 @@ def similar_pairs(lists: DataFrame, sketches: DataFrame, sets: DataFrame) -> Dat
         )
         pairs = led.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
         compared = stored(_compared(pairs, sketches, sets), "compared")
-        close = compared.where(F.col("percent") >= PERCENT)
-        around = compared.where(F.col("percent") >= NEAR_PERCENT).select(
-            F.col("a").alias("group"), F.col("b").alias("node"), (F.col("percent") < PERCENT).alias("probe")
-        )
-        found = stored(close.select("a", "b").union(_linked_in_blocks(around, sets)), "links")
-        links = found if links is None else links.union(found)
+        close = compared.where(F.col("percent") >= PERCENT).select("a", "b")
+        links = close if links is None else links.union(close)
+        links = links.union(stored(_linked_in_blocks(_around_pivots(compared, links), sets), "links"))
 
         rest = led.join(
             compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "percent"), ["pivot", "node"], "left"
