@@ -12,9 +12,11 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,24 +32,52 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
 
 WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+# Composed Latin letters, digits and punctuation, whose lower case needs no context.
+LATIN = re.compile(r"[\x21-\x7e\xa1-\xac\xae-\xff]+")
+# The pieces that the vocabulary's merges stay within.
+PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def _byte_letters() -> dict[int, str]:
+    """The visible character that byte-level vocabularies write for each byte."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids as little-endian unsigned 32-bit integers.
 
-    The tokenizer drops white space and never joins words across it, so words are
-    encoded once and remembered, which is several times faster on prose.
+    For vocabularies that lower-case, drop white space and never join words
+    across it: words are encoded once and remembered.  Words in Latin letters go
+    straight to the merge table, which is several times faster than the whole
+    tokenizer; all others, and those that may hold a special token, go through it.
     """
     known: dict[str, bytes] = {}
+    parts: dict[str, list[int]] = {}
+    letters = _byte_letters()
+    merge = tokenizer.model.tokenize
+
+    def part_ids(part: str) -> list[int]:
+        if part not in parts:
+            parts[part] = [token.id for token in merge("".join([letters[byte] for byte in part.encode()]))]
+        return parts[part]
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > CACHED_WORDS:
             known.clear()
+            parts.clear()
         words = [WORD.findall(text) for text in texts]
-        new = list({word for text in words for word in text if word not in known})
-        for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+        other = []
+        for word in {word for text in words for word in text if word not in known}:
+            if LATIN.fullmatch(word) and "<|" not in word:
+                ids = [i for part in PART.findall(word.lower()) for i in part_ids(part)]
+                known[word] = pack_ids(f"<{len(ids)}I", *ids)
+            else:
+                other.append(word)
+        for word, encoding in zip(other, tokenizer.encode_batch(other, add_special_tokens=False)):
+            known[word] = pack_ids(f"<{len(encoding.ids)}I", *encoding.ids)
         return [b"".join([known[word] for word in text]) for text in words]
 
     return encode
