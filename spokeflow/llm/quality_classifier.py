@@ -22,7 +22,7 @@ from spokeflow.llm.common import read_table, stored
 from spokeflow.llm.shrinkage import prior_strength, shrunk
 
 # Labelled documents that the text model is fitted on, drawn by hash of their id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 6_000
 MAX_FEATURES = 300
 MIN_DOCUMENTS = 6
 MIN_Z = 4.0
@@ -77,7 +77,7 @@ def fit(examples: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
 
     place = np.full(HASHES, -1)
     place[chosen] = np.arange(len(chosen))
-    matrix = np.zeros((len(good), len(chosen) + 1))
+    matrix = np.zeros((len(good), len(chosen) + 1), dtype=np.float32)
     used = place[feature] >= 0
     matrix[row[used], place[feature[used]]] = 1
     matrix[:, -1] = 1
