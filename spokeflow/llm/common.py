@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.session import new_work_dir, prepare
+from spokeflow.session import new_name, new_work_dir, prepare
 
 # Buckets that split one key's rows while they are numbered.
 NUMBERING_BUCKETS = 1024
@@ -73,6 +73,16 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("hash"))
 
 
+def join_on_row_key(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join documents (doc_id, text, ...) to a table by its ``key`` column, which is not returned.
+
+    The key gets a name of its own, so documents may have columns of any name.
+    """
+    key = new_name("key")
+    matched = row_key(docs["doc_id"], docs["text"]) == F.col(key)
+    return docs.join(table.withColumnRenamed("key", key), matched, how).drop(key)
+
+
 def numbered(df: DataFrame, key: str, order: list[str], column: str) -> DataFrame:
     """Number the rows of each key from 0 without gaps.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm.common import read_table, row_key, split_words, stored, with_windows
+from spokeflow.llm.common import join_on_row_key, read_table, row_key, split_words, stored, with_windows
 
 WINDOW = 8
 MIN_WINDOW = 4
@@ -118,8 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark item, with all their columns."""
     leaks = stored(find_leaks(docs, benchmark).select("key").distinct(), "leaked-documents")
-    key = row_key(F.col("doc_id"), F.col("text"))
-    return docs.withColumn("__key", key).join(leaks.withColumnRenamed("key", "__key"), "__key", "left_anti").select(*docs.columns)
+    return join_on_row_key(docs, leaks, "left_anti")
 
 
 def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:

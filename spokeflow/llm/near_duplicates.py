@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm.common import ascii_lower, read_table, split_words, stored, with_windows
+from spokeflow.llm.common import ascii_lower, join_on_row_key, read_table, split_words, stored, with_windows
 from spokeflow.llm.components import connected_components
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -247,11 +247,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that represent their component, with all their columns."""
-    gone = stored(
-        near_duplicates(docs).where("not kept").select(F.struct("doc_id", "text_hash").alias("__key")).distinct(), "duplicates"
-    )
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    return docs.withColumn("__key", key).join(gone, "__key", "left_anti").select(*docs.columns)
+    key = F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).alias("key")
+    gone = stored(near_duplicates(docs).where("not kept").select(key).distinct(), "duplicates")
+    return join_on_row_key(docs, gone, "left_anti")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

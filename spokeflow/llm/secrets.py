@@ -15,8 +15,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm.common import read_table, row_key, stored
+from spokeflow.llm.common import join_on_row_key, read_table, row_key, stored
 from spokeflow.llm.trigrams import trigram_query
+from spokeflow.session import new_name
 
 
 @dataclass(frozen=True)
@@ -109,20 +110,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     named ``secret_spans`` is replaced.
     """
     found = stored(candidates(postings(docs, _trigrams(rules)), rules), "secret-candidates")
-    key = row_key(F.col("doc_id"), F.col("text"))
-    marked = (
-        docs.withColumn("__key", key)
-        .join(found.select(F.col("key").alias("__key"), F.col("rules").alias("__rules")), "__key", "left")
-        .drop("__key")
-    )
+    rules_passed = new_name("rules")
+    marked = join_on_row_key(docs, found.withColumnRenamed("rules", rules_passed), "left")
     text, none = F.col("text"), F.array().cast(SPANS)
     spans = []
     for number, rule in enumerate(rules):
         check = text.rlike(rule.pattern)
         if trigram_query(rule.pattern):
-            check = F.array_contains("__rules", number) & check
+            check = F.array_contains(rules_passed, number) & check
         spans.append(F.when(check, _matches(text, number, rule)).otherwise(none))
-    return marked.withColumn("secret_spans", F.array_sort(F.concat(*spans))).drop("__rules")
+    return marked.withColumn("secret_spans", F.array_sort(F.concat(*spans))).drop(rules_passed)
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
