@@ -28,6 +28,8 @@ UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? UTC$"
 # Instants without a zone, as trip messages carry them (read as UTC).
 PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _INTEGER_PATTERN = r"^[+-]?\d+$"
+# Decimal notation, with or without an exponent, and the words an export writes.
+_FLOAT_PATTERN = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|Infinity)$"
 
 
 def parse_utc_text(text: Column, pattern: str = UTC_TEXT_PATTERN) -> Column:
@@ -44,7 +46,7 @@ def typed_value(text: Column, kind: DataType) -> Column:
     if isinstance(kind, (LongType, IntegerType)):
         return F.when(text.rlike(_INTEGER_PATTERN), text.try_cast(kind))
     if isinstance(kind, DoubleType):
-        return text.try_cast(kind)
+        return F.when(text.rlike(_FLOAT_PATTERN), text.try_cast(kind))
     if isinstance(kind, TimestampType):
         return parse_utc_text(text)
     if isinstance(kind, DateType):
@@ -85,9 +87,11 @@ def parse_delimited(
     """
     names = [f.name for f in schema.fields]
     rec = split_delimited(line, names, sep)
+    # The splitter takes an empty line for a record of NULLs.
+    empty = line.isin("", "\r") if len(names) > 1 else F.lit(False)
     typed, problems = [], [
         F.when(
-            rec["_corrupt"].isNotNull() | line.isNull(),
+            rec["_corrupt"].isNotNull() | line.isNull() | empty,
             F.lit(f"expected {len(names)} fields"),
         )
     ]
@@ -113,9 +117,17 @@ def json_value_type(doc: Column, key: str) -> Column:
 
 
 def json_object(line: Column) -> tuple[Column, Column]:
-    """The line parsed as a JSON document and whether it is one JSON object."""
-    doc = F.try_parse_json(line)
-    return doc, F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    """The line parsed as a JSON document and whether it is one JSON object.
+
+    The parser stops after the first value.  Inside an array with a marker after
+    the line, any further text breaks the array or moves the marker.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"line end"]')))
+    doc = F.try_variant_get(listed, "$[0]", "variant")
+    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    marker_next = F.try_variant_get(listed, "$[1]", "string") == "line end"
+    alone = marker_next & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return doc, F.coalesce(is_object & alone, F.lit(False))
 
 
 # Type names a JSON integer can take inside a parsed document.

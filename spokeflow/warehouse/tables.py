@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import as_date
@@ -76,6 +78,14 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def _appender(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrameWriter:
+    """A writer that appends in the table's own partitioning; ``partition_by`` is for a new table."""
+    spark = _spark(df)
+    columns = _partition_columns(spark, table) if table_exists(spark, table) else partition_by
+    writer = df.write.mode("append")
+    return writer.partitionBy(*columns) if columns else writer
+
+
 def write_create_if_needed(df: DataFrame, table: str, database_location: str | None = None) -> DataFrame:
     """Create the database and table when absent, then append the rows.
 
@@ -86,7 +96,7 @@ def write_create_if_needed(df: DataFrame, table: str, database_location: str | N
     db = database_of(table)
     if db:
         ensure_database(spark, db, database_location)
-    df.write.mode("append").saveAsTable(table)
+    _appender(df, table).saveAsTable(table)
     return spark.table(table)
 
 
@@ -94,12 +104,8 @@ def write_append(
     df: DataFrame, table: str, partition_by: list[str] | None = None, staged: bool = False
 ) -> DataFrame:
     """Add rows, matched to the target's columns by name; nothing is removed."""
-    spark = _spark(df)
-    writer = df.write.mode("append")
-    if partition_by and not table_exists(spark, table):
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return spark.table(table)
+    _appender(df, table, partition_by).saveAsTable(table)
+    return _spark(df).table(table)
 
 
 def _table_facts(spark: SparkSession, table: str) -> dict[str, str]:
@@ -113,29 +119,59 @@ def _next_version(location: str) -> str:
     return f"{base}__v{uuid.uuid4().hex[:12]}"
 
 
+def _first_version(spark: SparkSession, table: str) -> str:
+    """A fresh folder for a new table, below its database's folder."""
+    database = database_of(table) or spark.catalog.currentDatabase()
+    location = spark.catalog.getDatabase(database).locationUri
+    return _next_version(f"{location.rstrip('/')}/{table.split('.')[-1].strip('`').lower()}")
+
+
+@contextmanager
+def _static_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Make overwrites replace whole tables, whatever the session is set to."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_truncate(
     df: DataFrame, table: str, partition_by: list[str] | None = None, staged: bool = False
 ) -> DataFrame:
     """Replace the whole table with ``df``; the old rows survive a failing query.
 
-    An existing unpartitioned Parquet table gets the new rows written once
-    into a new version folder beside its current one; only after that write
-    succeeded does the table switch to it, a single catalog change.  The
-    previous version folder is left in place for rollback and retention.
-    Partitioned tables stage the rows first and then overwrite all partitions.
+    Every version of a table has a folder of its own, so a dropped table can be
+    written again.  An existing unpartitioned Parquet table gets the new rows
+    written once into a new folder; only after that write succeeded does the
+    table switch to it, a single catalog change.  The previous folder is left in
+    place for rollback and retention.  Partitioned tables stage the rows first
+    and then overwrite all partitions.
+
+    Columns are matched by name.  Input with other columns or types than the
+    table is refused before anything is written, so no column is lost and the
+    table never points to files it cannot read.
     """
     spark = _spark(df)
     if not table_exists(spark, table):
         # a failing query creates no table, so there is nothing to protect
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("path", _first_version(spark, table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
         return spark.table(table)
+    new, old = ({f.name.lower(): f.dataType.simpleString() for f in x.schema.fields} for x in (df, spark.table(table)))
+    if new != old:
+        changed = sorted(name for name in new.keys() | old.keys() if new.get(name) != old.get(name))
+        raise WriteRefused(f"columns {changed} of {table} differ from the input's; drop the table to change them")
     rows = _by_name(df, spark.table(table).columns)
     facts = _table_facts(spark, table)
     if _partition_columns(spark, table) or facts.get("Provider", "").lower() != "parquet":
-        stage(rows, staged=staged).write.insertInto(table, overwrite=True)
+        finished = stage(rows, staged=staged)
+        with _static_overwrite(spark):
+            finished.write.insertInto(table, overwrite=True)
         return spark.table(table)
     version = _next_version(facts["Location"])
     rows.write.mode("errorifexists").parquet(version)
@@ -152,7 +188,7 @@ def write_if_empty(df: DataFrame, table: str, staged: bool = False) -> DataFrame
     spark = _spark(df)
     if table_exists(spark, table) and not spark.table(table).isEmpty():
         raise WriteRefused(f"{table} already holds rows")
-    df.write.mode("append").saveAsTable(table)
+    _appender(df, table).saveAsTable(table)
     return spark.table(table)
 
 
@@ -250,13 +286,8 @@ def replace_partitioned(df: DataFrame, table: str, day_column: str = "trip_date"
     spark = _spark(df)
     staged = stage(df)
     if table_exists(spark, table):
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(key)
-        spark.conf.set(key, "static")
-        try:
+        with _static_overwrite(spark):
             _by_name(staged, spark.table(table).columns).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(key, before)
     else:
         staged.write.partitionBy(day_column).mode("overwrite").saveAsTable(table)
     return spark.table(table)

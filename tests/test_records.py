@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from spokeflow.functions.records import parse_delimited, typed_value
+from spokeflow.functions.records import json_object, parse_delimited, typed_value
 from spokeflow.sources import landing
 
 SCHEMA = StructType(
@@ -97,3 +97,19 @@ def test_export_then_strict_load_is_exact(spark, rows):
 
 def _key(row):
     return tuple((v is None, str(v)) for v in row)
+
+
+def test_empty_lines_and_odd_numbers_are_bad_csv(spark):
+    schema = StructType.fromDDL("a string, x double")
+    lines = ["", "\r", "k,1.5d", "k,0x1p3", "k, 1.5", "k,1.5E-3", "k,-Infinity", "k,", ","]
+    typed, reason = parse_delimited(F.col("line"), schema)
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", reason.alias("reason"))
+    assert {r.line for r in found.collect() if r.reason is None} == {"k,1.5E-3", "k,-Infinity", "k,", ","}
+
+
+def test_text_after_a_json_object_is_bad(spark):
+    # malformed lines made up for the test
+    lines = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', "[1]", "", '{"a": 1}, "line end"']
+    _, good = json_object(F.col("line"))
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", good.alias("good"))
+    assert {r.line for r in found.collect() if r.good} == set(lines[:2])

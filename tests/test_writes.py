@@ -134,3 +134,42 @@ def test_truncate_switches_to_a_new_version_and_keeps_the_old(spark, db):
     assert first != second and "__v" in second
     assert os.path.isdir(first.replace("file:", "", 1))
     assert rows(spark.table(target)) == [(D2, "b", 2)]
+
+
+def test_truncate_refuses_other_columns_or_types(spark, db):
+    target = f"{db}.t"
+    tables.write_truncate(spark.createDataFrame([(D1, "a", 1)], SCHEMA), target)
+    for schema, row in ((SCHEMA + ", extra int", (D1, "b", 2, 3)), ("trip_date date, k string, v int", (D1, "b", 2))):
+        with pytest.raises(tables.WriteRefused):
+            tables.write_truncate(spark.createDataFrame([row], schema), target)
+    assert rows(spark.table(target)) == [(D1, "a", 1)]
+
+
+def test_replaced_table_can_be_dropped_and_written_again(spark, db):
+    target = f"{db}.t"
+    for value in (1, 2):
+        tables.write_truncate(spark.createDataFrame([(D1, "a", value)], SCHEMA), target)
+    spark.sql(f"DROP TABLE {target}")
+    assert rows(tables.write_truncate(spark.createDataFrame([(D1, "a", 3)], SCHEMA), target)) == [(D1, "a", 3)]
+
+
+def test_truncate_clears_old_partitions_in_a_dynamic_session(spark, db):
+    target, key = f"{db}.t", "spark.sql.sources.partitionOverwriteMode"
+    tables.write_truncate(spark.createDataFrame([(D1, "a", 1)], SCHEMA), target, partition_by=["trip_date"])
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        tables.write_truncate(spark.createDataFrame([(D2, "b", 2)], SCHEMA), target)
+        assert spark.conf.get(key) == "dynamic"
+    finally:
+        spark.conf.set(key, before)
+    assert rows(spark.table(target)) == [(D2, "b", 2)]
+
+
+def test_appends_follow_the_tables_partitions(spark, db):
+    target, one = f"{db}.t", spark.createDataFrame([(D1, "a", 1)], SCHEMA)
+    tables.write_append(one, target, partition_by=["trip_date"])
+    tables.write_append(one, target)
+    assert rows(tables.write_create_if_needed(one, target)) == [(D1, "a", 1)] * 3
+    tables.write_append(one.limit(0), f"{db}.empty", partition_by=["trip_date"])
+    assert rows(tables.write_if_empty(one, f"{db}.empty")) == [(D1, "a", 1)]
