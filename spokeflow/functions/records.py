@@ -6,7 +6,7 @@ Parsing stays in Spark's own expressions (``from_csv``, ``from_json``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -76,17 +76,31 @@ def split_delimited(line: Column, columns: list[str], sep: str = ",") -> Column:
     return F.from_csv(F.regexp_replace(line, "\r$", ""), ddl, options)
 
 
+def with_record(lines: DataFrame, line: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Add ``_record``, the text fields of a delimited line, for ``parse_delimited``.
+
+    The record comes out of a generator.  Spark copies plain expressions into
+    every column and filter that uses them, which would split a line once each.
+    """
+    names = [f.name for f in schema.fields]
+    return lines.select("*", F.explode(F.array(split_delimited(F.col(line), names, sep))).alias("_record"))
+
+
 def parse_delimited(
-    line: Column, schema: StructType, required: tuple[str, ...] = (), sep: str = ","
+    line: Column,
+    schema: StructType,
+    required: tuple[str, ...] = (),
+    sep: str = ",",
+    record: Column | None = None,
 ) -> tuple[list[Column], Column]:
     """Typed columns of ``schema`` and a reason column (NULL for good lines).
 
     A line is bad when its field count differs from the schema, when a
     non-empty field does not parse as its column's type, or when a required
-    field is NULL.
+    field is NULL.  ``record`` is the line's record where it is already split.
     """
     names = [f.name for f in schema.fields]
-    rec = split_delimited(line, names, sep)
+    rec = split_delimited(line, names, sep) if record is None else record
     # The splitter takes an empty line for a record of NULLs.
     empty = line.isin("", "\r") if len(names) > 1 else F.lit(False)
     typed, problems = [], [

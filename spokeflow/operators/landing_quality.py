@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.dates import utc_day
-from spokeflow.functions.records import parse_delimited
+from spokeflow.functions.records import parse_delimited, with_record
 from spokeflow.schemas import TRIP_SCHEMA
 
 DAY_FOLDER = r"dt=(\d{4}-\d{2}-\d{2})"
@@ -18,8 +18,8 @@ def late_landed_trips(lines: DataFrame) -> DataFrame:
     A daily load of one landing folder would miss these trips for their own
     day; ``days_late`` tells how far back a reload has to reach.
     """
-    typed, reason = parse_delimited(F.col("value"), TRIP_SCHEMA)
-    parsed = lines.select("file_name", "line_no", reason.alias("_reason"), *typed)
+    typed, reason = parse_delimited(F.col("value"), TRIP_SCHEMA, record=F.col("_record"))
+    parsed = with_record(lines, "value", TRIP_SCHEMA).select("file_name", "line_no", reason.alias("_reason"), *typed)
     landed = F.to_date(F.regexp_extract("file_name", DAY_FOLDER, 1))
     dated = parsed.where(F.col("_reason").isNull()).select(
         "file_name",

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeflow.functions.records import parse_delimited, parse_json_object
+from spokeflow.functions.records import parse_delimited, parse_json_object, with_record
 from spokeflow.schemas import TRIP_JSON_SCHEMA, TRIP_SCHEMA, schema_from_document
 from spokeflow.sources.text import located_lines, number_lines, relative_name
 from spokeflow.warehouse.tables import WRITE_MODES, stage
@@ -40,11 +40,7 @@ class LoadResult:
     rejects: DataFrame
 
 
-def _parsed_lines(
-    spark: SparkSession, folder: str, pattern: str | None, parse
-) -> DataFrame:
-    located = located_lines(spark, folder, pattern)
-    typed, reason = parse(F.col("value"))
+def _parsed_lines(located: DataFrame, typed: list[Column], reason: Column) -> DataFrame:
     parsed = located.select(
         *typed,
         reason.alias("_reason"),
@@ -106,8 +102,9 @@ def parse_csv_files(
     pattern: str | None = "*.csv",
 ) -> DataFrame:
     """Staged parse of headerless CSV lines: typed fields, ``_reason`` and location."""
+    located = with_record(located_lines(spark, folder, pattern), "value", schema)
     return _parsed_lines(
-        spark, folder, pattern, lambda line: parse_delimited(line, schema, tuple(required))
+        located, *parse_delimited(F.col("value"), schema, tuple(required), record=F.col("_record"))
     )
 
 
@@ -186,7 +183,7 @@ def load_ndjson(
     ``rows`` reports the table's total rows after the append; ``good`` holds
     the rows this load added.
     """
-    staged = _parsed_lines(spark, folder, pattern, lambda line: parse_json_object(line, schema))
+    staged = _parsed_lines(located_lines(spark, folder, pattern), *parse_json_object(F.col("value"), schema))
     return _publish(spark, staged, schema, folder, table, "append", max_bad_lines, None)
 
 
@@ -260,8 +257,8 @@ def declare_external_table(
     """Drop and declare a text-column table over delimited files left in place.
 
     Values are split on ``sep`` with no quoting; each file's first line is
-    skipped when ``header_lines`` is 1; missing fields are NULL and extra ones
-    ignored.  Dropping the table never deletes its files.
+    skipped when ``header_lines`` is 1; missing and empty fields are NULL and
+    extra ones ignored.  Blank lines are skipped.  Dropping the table never deletes its files.
     """
     if header_lines not in (0, 1):
         raise ValueError("only zero or one header line per file is supported")

@@ -78,12 +78,21 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def _by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Bring each partition's rows together, so that a range load writes few files.
+
+    Adaptive execution splits partitions that are too large for one task.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def _appender(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrameWriter:
     """A writer that appends in the table's own partitioning; ``partition_by`` is for a new table."""
     spark = _spark(df)
     columns = _partition_columns(spark, table) if table_exists(spark, table) else partition_by
-    writer = df.write.mode("append")
-    return writer.partitionBy(*columns) if columns else writer
+    if not columns:
+        return df.write.mode("append")
+    return _by_partition(df, columns).write.mode("append").partitionBy(*columns)
 
 
 def write_create_if_needed(df: DataFrame, table: str, database_location: str | None = None) -> DataFrame:
@@ -157,7 +166,8 @@ def write_truncate(
     spark = _spark(df)
     if not table_exists(spark, table):
         # a failing query creates no table, so there is nothing to protect
-        writer = df.write.mode("overwrite").option("path", _first_version(spark, table))
+        rows = _by_partition(df, partition_by) if partition_by else df
+        writer = rows.write.mode("overwrite").option("path", _first_version(spark, table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
@@ -168,8 +178,10 @@ def write_truncate(
         raise WriteRefused(f"columns {changed} of {table} differ from the input's; drop the table to change them")
     rows = _by_name(df, spark.table(table).columns)
     facts = _table_facts(spark, table)
-    if _partition_columns(spark, table) or facts.get("Provider", "").lower() != "parquet":
+    partitions = _partition_columns(spark, table)
+    if partitions or facts.get("Provider", "").lower() != "parquet":
         finished = stage(rows, staged=staged)
+        finished = _by_partition(finished, partitions) if partitions else finished
         with _static_overwrite(spark):
             finished.write.insertInto(table, overwrite=True)
         return spark.table(table)
@@ -195,33 +207,39 @@ def write_if_empty(df: DataFrame, table: str, staged: bool = False) -> DataFrame
 WRITE_MODES = {"truncate": write_truncate, "append": write_append, "if_empty": write_if_empty}
 
 
+def _refuse_outside(rows: DataFrame, table: str, day_column: str, first: dt.date, last: dt.date) -> None:
+    day = F.col(day_column)
+    if not rows.where(day.isNull() | (day < F.lit(first)) | (day > F.lit(last))).isEmpty():
+        raise WriteRefused(f"input holds rows outside {first}..{last} for {table}")
+
+
 def replace_day(
     df: DataFrame, table: str, day: str | dt.date, day_column: str = "trip_date", staged: bool = False
 ) -> DataFrame:
-    """Replace exactly one day of a table partitioned by ``day_column``.
+    """Replace exactly one day of a Parquet table partitioned by ``day_column``.
 
-    Rows dated outside the day make the write fail before anything changes;
-    an input without rows clears the day.  Other days are never rewritten.
+    The rows are written to a folder of their own, and one catalog change then
+    points the day to it, so readers and failures never meet a half-written day.
+    Rows dated outside the day make the write fail before anything changes; an
+    input without rows clears the day.  Other days are never rewritten.
     """
     spark = _spark(df)
     d = as_date(day)
-    staged = stage(df, staged=staged)
-    outside = staged.where(F.col(day_column).isNull() | (F.col(day_column) != F.lit(d)))
-    if not outside.isEmpty():
-        raise WriteRefused(f"input holds rows outside {d} for {table}")
     if not table_exists(spark, table):
-        staged.write.partitionBy(day_column).mode("append").saveAsTable(table)
+        new = stage(df, staged=staged)
+        _refuse_outside(new, table, day_column, d, d)
+        new.write.partitionBy(day_column).mode("append").saveAsTable(table)
         return spark.table(table)
-    columns = [c for c in spark.table(table).columns if c != day_column]
-    view = new_name("day_rows")
-    staged.createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = DATE '{d.isoformat()}') "
-            f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(table).schema.fields]
+    version = _next_version(_table_facts(spark, table)["Location"])
+    df.select(*columns).write.mode("errorifexists").parquet(version)
+    _refuse_outside(spark.read.parquet(version), table, day_column, d, d)
+    partition = f"PARTITION (`{day_column}` = DATE '{d.isoformat()}')"
+    if spark.sql(f"SHOW PARTITIONS {table} {partition}").isEmpty():
+        spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION '{version}'")
+    else:
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{version}'")
+    spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
 
 
@@ -247,13 +265,9 @@ def replace_days(
     spark = _spark(df)
     a, b = as_date(first), as_date(last)
     staged = stage(df, staged=staged)
-    outside = staged.where(
-        F.col(day_column).isNull() | (F.col(day_column) < F.lit(a)) | (F.col(day_column) > F.lit(b))
-    )
-    if not outside.isEmpty():
-        raise WriteRefused(f"input holds rows outside {a}..{b} for {table}")
+    _refuse_outside(staged, table, day_column, a, b)
     if not table_exists(spark, table):
-        staged.write.partitionBy(day_column).mode("append").saveAsTable(table)
+        _by_partition(staged, [day_column]).write.partitionBy(day_column).mode("append").saveAsTable(table)
         return spark.table(table)
     present = {r[0] for r in staged.select(day_column).distinct().collect()}
     columns = spark.table(table).columns
@@ -261,7 +275,7 @@ def replace_days(
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        _by_name(staged, columns).write.insertInto(table, overwrite=True)
+        _by_partition(_by_name(staged, columns), [day_column]).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
     others = [c for c in columns if c != day_column]
@@ -286,8 +300,9 @@ def replace_partitioned(df: DataFrame, table: str, day_column: str = "trip_date"
     spark = _spark(df)
     staged = stage(df)
     if table_exists(spark, table):
+        rows = _by_name(staged, spark.table(table).columns)
         with _static_overwrite(spark):
-            _by_name(staged, spark.table(table).columns).write.insertInto(table, overwrite=True)
+            _by_partition(rows, [day_column]).write.insertInto(table, overwrite=True)
     else:
-        staged.write.partitionBy(day_column).mode("overwrite").saveAsTable(table)
+        _by_partition(staged, [day_column]).write.partitionBy(day_column).mode("overwrite").saveAsTable(table)
     return spark.table(table)

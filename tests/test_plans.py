@@ -38,3 +38,11 @@ def test_fact_scan_reads_only_needed_columns(spark, sf001):
 def test_no_python_in_plans(spark, sf001, query):
     text = plan(query(spark, sf001))
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_csv_lines_are_split_once(spark):
+    from spokeflow.operators.landing_quality import late_landed_trips
+
+    lines = spark.createDataFrame([("dt=2025-06-01/a.csv", 1, "x")], "file_name string, line_no long, value string")
+    plan = late_landed_trips(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1

@@ -173,3 +173,34 @@ def test_appends_follow_the_tables_partitions(spark, db):
     assert rows(tables.write_create_if_needed(one, target)) == [(D1, "a", 1)] * 3
     tables.write_append(one.limit(0), f"{db}.empty", partition_by=["trip_date"])
     assert rows(tables.write_if_empty(one, f"{db}.empty")) == [(D1, "a", 1)]
+
+
+def test_a_failing_replacement_leaves_the_day_and_later_writes_reach_a_replaced_day(spark, db):
+    target = f"{db}.t"
+    old = spark.createDataFrame([(D1, "a", 1), (D2, "b", 2)], SCHEMA)
+    tables.replace_partitioned(old, target)
+    failing = spark.createDataFrame([(D1, "a", 5)], SCHEMA).withColumn("v", F.raise_error(F.lit("broken")).cast("bigint"))
+    with pytest.raises(Exception, match="broken"):
+        tables.replace_day(failing, target, D1)
+    assert rows(spark.table(target)) == [(D1, "a", 1), (D2, "b", 2)]
+    for value in (3, 4):
+        tables.replace_day(spark.createDataFrame([(D1, "a", value)], SCHEMA), target, D1)
+        assert rows(spark.table(target)) == [(D1, "a", value), (D2, "b", 2)]
+    tables.write_append(spark.createDataFrame([(D1, "c", 9)], SCHEMA), target)
+    assert rows(spark.table(target)) == [(D1, "a", 4), (D1, "c", 9), (D2, "b", 2)]
+    tables.replace_days(spark.createDataFrame([(D1, "a", 6)], SCHEMA), target, D1, D2)
+    assert rows(spark.table(target)) == [(D1, "a", 6)]
+    tables.replace_day(spark.createDataFrame([(D1, "a", 7)], SCHEMA), target, D1)
+    tables.replace_partitioned(spark.createDataFrame([(D2, "b", 8)], SCHEMA), target)
+    assert rows(spark.table(target)) == [(D2, "b", 8)]
+
+
+def test_range_loads_write_one_file_per_small_day(spark, db):
+    days = spark.range(0, 4000, numPartitions=16).select(
+        F.date_add(F.lit(D1), (F.col("id") % 20).cast("int")).alias("trip_date"), F.lit("a").alias("k"), F.col("id").alias("v")
+    )
+    target = f"{db}.t"
+    for _ in range(2):
+        loaded = tables.replace_days(days, target, D1, D1 + dt.timedelta(days=19))
+        assert loaded.count() == 4000
+        assert loaded.select(F.input_file_name()).distinct().count() == 20
