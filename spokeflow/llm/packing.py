@@ -12,11 +12,11 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from struct import pack as pack_ids
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,20 +30,23 @@ CLASS_WIDTH = 16
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
+CACHED_PARTS = 50_000
 
 WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 # Composed Latin letters, digits and punctuation, whose lower case needs no context.
 LATIN = re.compile(r"[\x21-\x7e\xa1-\xac\xae-\xff]+")
-# The pieces that the vocabulary's merges stay within.
-PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# The pieces of a lower-cased Latin word that the vocabulary's merges stay within:
+# endings, letters, single digits and runs of other characters.
+PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 def _byte_letters() -> dict[int, str]:
-    """The visible character that byte-level vocabularies write for each byte."""
+    """The visible characters that byte-level vocabularies write for each Latin character's bytes."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [byte for byte in range(256) if byte not in visible]
-    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+    letters = {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+    return {code: "".join([letters[byte] for byte in chr(code).encode()]) for code in range(256)}
 
 
 def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
@@ -55,30 +58,31 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     tokenizer; all others, and those that may hold a special token, go through it.
     """
     known: dict[str, bytes] = {}
-    parts: dict[str, list[int]] = {}
     letters = _byte_letters()
     merge = tokenizer.model.tokenize
 
-    def part_ids(part: str) -> list[int]:
-        if part not in parts:
-            parts[part] = [token.id for token in merge("".join([letters[byte] for byte in part.encode()]))]
-        return parts[part]
+    @lru_cache(maxsize=CACHED_PARTS)
+    def part_ids(part: str) -> bytes:
+        ids = [token.id for token in merge(part if part.isascii() else part.translate(letters))]
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    def latin_ids(word: str) -> bytes:
+        word = word.lower()
+        return part_ids(word) if word.isalpha() else b"".join(map(part_ids, PART.findall(word)))
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > CACHED_WORDS:
             known.clear()
-            parts.clear()
         words = [WORD.findall(text) for text in texts]
         other = []
-        for word in {word for text in words for word in text if word not in known}:
-            if LATIN.fullmatch(word) and "<|" not in word:
-                ids = [i for part in PART.findall(word.lower()) for i in part_ids(part)]
-                known[word] = pack_ids(f"<{len(ids)}I", *ids)
+        for word in set().union(*words).difference(known):
+            if (word.isascii() and word.isalpha()) or (LATIN.fullmatch(word) and "<|" not in word):
+                known[word] = latin_ids(word)
             else:
                 other.append(word)
         for word, encoding in zip(other, tokenizer.encode_batch(other, add_special_tokens=False)):
             known[word] = pack_ids(f"<{len(encoding.ids)}I", *encoding.ids)
-        return [b"".join([known[word] for word in text]) for text in words]
+        return [b"".join(map(known.__getitem__, text)) for text in words]
 
     return encode
 
