@@ -56,6 +56,18 @@ def typed_value(text: Column, kind: DataType) -> Column:
     raise ValueError(f"unsupported column type {kind.simpleString()}")
 
 
+def delimited_options(sep: str) -> dict[str, str]:
+    """Spark's CSV options for fields quoted as ``split_delimited`` describes."""
+    return {
+        "sep": sep,
+        "quote": '"',
+        "escape": '"',
+        "nullValue": _UNQUOTED_EMPTY,
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_corrupt",
+    }
+
+
 def split_delimited(line: Column, columns: list[str], sep: str = ",") -> Column:
     """Split one delimited line into text fields.
 
@@ -65,15 +77,7 @@ def split_delimited(line: Column, columns: list[str], sep: str = ",") -> Column:
     the line when its field count differs from ``columns``.
     """
     ddl = ", ".join(f"`{c}` string" for c in columns) + ", `_corrupt` string"
-    options = {
-        "sep": sep,
-        "quote": '"',
-        "escape": '"',
-        "nullValue": _UNQUOTED_EMPTY,
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": "_corrupt",
-    }
-    return F.from_csv(F.regexp_replace(line, "\r$", ""), ddl, options)
+    return F.from_csv(F.regexp_replace(line, "\r$", ""), ddl, delimited_options(sep))
 
 
 def with_record(lines: DataFrame, line: str, schema: StructType, sep: str = ",") -> DataFrame:
@@ -87,7 +91,7 @@ def with_record(lines: DataFrame, line: str, schema: StructType, sep: str = ",")
 
 
 def parse_delimited(
-    line: Column,
+    line: Column | None,
     schema: StructType,
     required: tuple[str, ...] = (),
     sep: str = ",",
@@ -97,18 +101,17 @@ def parse_delimited(
 
     A line is bad when its field count differs from the schema, when a
     non-empty field does not parse as its column's type, or when a required
-    field is NULL.  ``record`` is the line's record where it is already split.
+    field is NULL.  ``record`` is the line's record where it is already split;
+    ``line`` is None for records that may span lines.
     """
     names = [f.name for f in schema.fields]
     rec = split_delimited(line, names, sep) if record is None else record
-    # The splitter takes an empty line for a record of NULLs.
-    empty = line.isin("", "\r") if len(names) > 1 else F.lit(False)
-    typed, problems = [], [
-        F.when(
-            rec["_corrupt"].isNotNull() | line.isNull() | empty,
-            F.lit(f"expected {len(names)} fields"),
-        )
-    ]
+    malformed = rec["_corrupt"].isNotNull()
+    if line is not None:
+        # The splitter takes an empty line for a record of NULLs.
+        empty = line.isin("", "\r") if len(names) > 1 else F.lit(False)
+        malformed = malformed | line.isNull() | empty
+    typed, problems = [], [F.when(malformed, F.lit(f"expected {len(names)} fields"))]
     for field in schema.fields:
         raw = rec[field.name]
         value = typed_value(raw, field.dataType)

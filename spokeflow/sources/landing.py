@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeflow.functions.records import parse_delimited, parse_json_object, with_record
+from spokeflow.functions.records import delimited_options, parse_delimited, parse_json_object, with_record
 from spokeflow.schemas import TRIP_JSON_SCHEMA, TRIP_SCHEMA, schema_from_document
 from spokeflow.sources.text import located_lines, number_lines, relative_name
 from spokeflow.warehouse.tables import WRITE_MODES, stage
@@ -193,7 +193,9 @@ def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     With ``mode='ignore'`` an existing folder is left as it is.
 
     NULL is written as an unquoted empty field and '' as a quoted one, so a
-    strict load under the same schema gives the rows back unchanged.
+    strict load under the same schema gives the rows back unchanged.  Values with
+    line breaks come back through ``read_csv_export`` only.  Export at least two
+    columns: Spark writes no line for a NULL that is a row's only value.
     """
     (
         df.write.mode(mode)
@@ -210,12 +212,28 @@ def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     )
 
 
+def _parsed_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Staged parse of headerless CSV records that may span lines: typed fields and ``_reason``."""
+    names = schema.fieldNames()
+    records = (
+        spark.read.schema(", ".join(f"`{name}` string" for name in [*names, "_corrupt"]))
+        .options(**delimited_options(","), multiLine=True, lineSep="\n", pathGlobFilter="*.csv")
+        .csv(folder)
+        .withColumn("_record", F.struct(*names, "_corrupt"))
+    )
+    typed, reason = parse_delimited(None, schema, record=F.col("_record"))
+    return stage(records.select(*typed, reason.alias("_reason")), "export-read")
+
+
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read an export folder back under ``schema``; any bad line is an error."""
-    staged = parse_csv_files(spark, folder, schema, (), "*.csv")
+    """Read an export folder back under ``schema``; any bad record is an error.
+
+    Quoted values may hold line breaks, so each shard is read by one task.
+    """
+    staged = _parsed_records(spark, folder, schema)
     bad = staged.where(F.col("_reason").isNotNull()).count()
     if bad:
-        raise TooManyBadLines(f"{bad} lines of {folder} do not match the schema")
+        raise TooManyBadLines(f"{bad} records of {folder} do not match the schema")
     return staged.select(*schema.fieldNames())
 
 

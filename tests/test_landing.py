@@ -152,10 +152,16 @@ def test_headered_and_external_tables(spark, db):
 
 
 def test_station_export_round_trip(spark):
-    df = spark.createDataFrame([("1", "A", None, 3), ("2", "", " 1", None)], STATION_SCHEMA)
+    rows = [("1", "A", None, 3), ("2", "", " 1", None), ("3", 'two\n"lines", \r\n\n', "", 1), (None, None, None, None)]
+    df = spark.createDataFrame(rows, STATION_SCHEMA)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/s"
     landing.export_csv(df, out)
-    assert sorted(landing.read_csv_export(spark, out, STATION_SCHEMA).collect()) == sorted(df.collect())
+    back = landing.read_csv_export(spark, out, STATION_SCHEMA)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+    # A cut record, made up for the test.
+    _write(out, "cut.csv", "4,B\n")
+    with pytest.raises(landing.TooManyBadLines):
+        landing.read_csv_export(spark, out, STATION_SCHEMA)
 
 
 def test_line_numbers_with_packed_small_files_and_split_large_file(spark):
