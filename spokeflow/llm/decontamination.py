@@ -2,8 +2,9 @@
 
 Numbers, names and units are replaced by typed placeholders, so a question with
 other values still has the same template.  Template windows of documents are
-joined by hash to those of the benchmark, windows on one diagonal are counted,
-and the values in the slots must map one to one.
+joined by hash to those of the benchmark.  Words inserted or left out move the
+windows after them to a neighbouring diagonal, so near diagonals are counted
+together, and the values in the slots must map one to one.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.common import join_on_row_key, read_table, row_key, split_words, stored, with_windows
 
-WINDOW = 8
-MIN_WINDOW = 4
+# Window lengths.  An item gets the longest one of which it still holds three side by
+# side, so that one changed word leaves enough windows.
+WINDOWS = (8, 5, 4)
+MIN_WORDS = 8
 MIN_LITERALS = 0.5
 MIN_COVERAGE = 0.5
+# Diagonals this far apart are counted together; long items allow a quarter of their words.
+MIN_BAND = 8
 
 # Private-use characters that mark a slot's type; they sort after all letters in use.
 NAME, NUMBER, UNIT, POINT = "\ue001", "\ue002", "\ue003", "\ue004"
@@ -40,77 +45,132 @@ def _templates(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", slot_tokens(F.col("text"))).withColumn("template", F.transform("tokens", kind))
 
 
+def _covered(places: Column, size: Column) -> Column:
+    """Number of words in the windows that start at the given places."""
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + size - 1)))))
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Template windows of benchmark items: (item_id, item_tokens, size, windows, at, hash).
+    """Template windows of benchmark items: (item, item_id, item_tokens, item_template, size, words, at, hash).
 
-    An item shorter than a window is one window of its own length, but items
-    under ``MIN_WINDOW`` words are too common to be searched for.  Windows that
-    are mostly slots are left out for the same reason.
+    ``item`` identifies an item by id and text, and ``words`` counts its words
+    that lie in windows.  Items shorter than the shortest window are too common
+    to be searched for.  Windows that are mostly slots are left out for the same
+    reason.
     """
     items = _templates(benchmark.where("text is not null").select("item_id", "text").distinct())
-    items = items.withColumn("size", F.least(F.size("tokens"), F.lit(WINDOW))).where(F.col("size") >= MIN_WINDOW)
-    parts = []
-    for size in range(MIN_WINDOW, WINDOW + 1):
-        hashed = with_windows(items.where(F.col("size") == size), "template", size, "hashes")
-        parts.append(hashed.select("item_id", "tokens", "template", "size", F.posexplode_outer("hashes").alias("at", "hash")))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    literals = F.size(F.filter(F.slice("template", F.col("at") + 1, F.col("size")), lambda t: t < FIRST_MARK))
-    rows = rows.where(literals >= F.col("size") * MIN_LITERALS)
-    counts = rows.groupBy("item_id", "tokens").agg(F.count("*").alias("windows"))
-    return rows.join(counts, ["item_id", "tokens"]).select(
-        "item_id", F.col("tokens").alias("item_tokens"), "size", "windows", "at", "hash"
+    length = F.size("tokens")
+    size = F.coalesce(*[F.when(length >= 3 * size - 1, size) for size in WINDOWS], F.lit(WINDOWS[-1]))
+    items = items.withColumn("size", size).where(length >= F.col("size"))
+    for size in WINDOWS:
+        items = with_windows(items, "template", size, f"hashes_{size}")
+    hashes = F.coalesce(*[F.when(F.col("size") == size, F.col(f"hashes_{size}")) for size in WINDOWS])
+    literals = lambda at: F.size(F.filter(F.slice("template", at + 1, F.col("size")), lambda t: t < FIRST_MARK))
+    windows = F.filter(
+        F.transform(hashes, lambda hash, at: F.struct(at.alias("at"), hash.alias("hash"))),
+        lambda window: literals(window["at"]) >= F.col("size") * MIN_LITERALS,
+    )
+    return (
+        items.withColumn("windows", windows)
+        .withColumn("words", _covered(F.col("windows.at"), F.col("size")))
+        .select(
+            F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("tokens").alias("item_tokens"),
+            F.col("template").alias("item_template"), "size", "words", F.explode("windows").alias("window"),
+        )
+        .select("*", "window.at", "window.hash")
+        .drop("window")
+    )
+
+
+def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """Hashes of all windows of documents with templates: (key, place, hash)."""
+    for size in sizes:
+        docs = with_windows(docs, "template", size, f"hashes_{size}")
+    kinds = F.array(*[F.col(f"hashes_{size}") for size in sizes])
+    return docs.select("key", F.explode_outer(kinds).alias("hashes")).select("key", F.posexplode_outer("hashes").alias("place", "hash"))
+
+
+def _aligned(hits: DataFrame) -> DataFrame:
+    """Places where enough of an item's words are found in order: (key, item, size, coverage, found).
+
+    Diagonals are dealt to two sets of bands that overlap by half, so near
+    diagonals always share a band, and a band never spans more than one copy.
+    """
+    start = F.col("place") - F.col("at")
+    width = F.greatest(F.lit(MIN_BAND), F.floor(F.col("words") / 4))
+    bands = F.array(2 * F.floor(start / width), 2 * F.floor(start / width + 0.5) + 1)
+    needed = F.greatest(F.least("words", F.lit(MIN_WORDS)), (F.col("words") + F.col("size") - 1) * MIN_COVERAGE)
+    return (
+        hits.select("key", "item", "size", "words", F.struct(start.alias("start"), "at").alias("hit"), F.explode(bands).alias("band"))
+        .groupBy("key", "item", "size", "words", "band")
+        .agg(F.collect_set("hit").alias("found"))
+        .where(F.size("found") * F.col("size") >= needed)
+        .withColumn("covered", _covered(F.col("found.at"), F.col("size")))
+        .where(F.col("covered") >= needed)
+        .select("key", "item", "size", (F.col("covered") / F.col("words")).alias("coverage"), "found")
     )
 
 
+def _slot_values(aligned: DataFrame) -> DataFrame:
+    """Add ``slots``: the item's slots in matching windows as distinct (item, own) values.
+
+    Where several diagonals match, the one with the most windows gives the value.
+    """
+    count = lambda start: F.size(F.filter("found", lambda hit: hit["start"] == start))
+    ranked = F.array_sort(
+        F.transform(F.array_distinct("found.start"), lambda start: F.struct((-count(start)).alias("rank"), start.alias("start")))
+    )
+    part = lambda words, at: F.slice(words, F.greatest(at, F.lit(0)) + 1, F.col("size"))
+    same = lambda start: lambda at: (at + start >= 0) & (part("item_template", at) == part("template", at + start))
+    inside = lambda start: F.flatten(
+        F.transform(
+            F.filter(F.sequence(F.lit(0), F.size("item_template") - F.col("size")), same(start)),
+            lambda at: F.sequence(at, at + F.col("size") - 1),
+        )
+    )
+    lines = F.transform("ranked", lambda line: F.struct(line["start"].alias("start"), F.array_distinct(inside(line["start"])).alias("inside")))
+    places = F.filter(F.sequence(F.lit(0), F.size("item_tokens") - 1), lambda at: F.get("item_tokens", at) >= FIRST_MARK)
+    line = lambda at: F.get(F.filter("lines", lambda line: F.array_contains(line["inside"], at)), F.lit(0))
+    pairs = F.transform(
+        places, lambda at: F.struct(F.get("item_tokens", at).alias("item"), F.get("tokens", at + line(at)["start"]).alias("own"))
+    )
+    return (
+        aligned.withColumn("ranked", ranked)
+        .withColumn("lines", lines)
+        .withColumn("slots", F.array_distinct(F.filter(pairs, lambda pair: pair["own"].isNotNull())))
+    )
+
+
+def _consistent() -> Column:
+    """Whether the slot values of item and document map one to one."""
+    values = lambda side: F.size(F.array_distinct(F.col(f"slots.{side}")))
+    return (values("own") == F.size("slots")) & (values("item") == F.size("slots"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold benchmark items: (key, doc_id, item_id, coverage, verbatim).
 
-    ``coverage`` is the share of the item's windows found in order and
-    ``verbatim`` tells whether all slot values are the item's own.  Repeated rows
-    share one result; NULL and empty texts hold nothing; an empty benchmark
-    finds nothing.
+    ``coverage`` is the share of the item's words found in order and ``verbatim``
+    tells whether all slot values there are the item's own.  Repeated rows share
+    one result; NULL and empty texts hold nothing; an empty benchmark finds
+    nothing.
     """
     probes = stored(benchmark_windows(benchmark), "benchmark-windows")
     sizes = [row[0] for row in probes.select("size").distinct().collect()]
     keyed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
-    templates = _templates(keyed)
-    items = probes.select("item_id", "item_tokens", "size", "windows", "at", "hash")
-
-    hits = None
-    for size in sizes or [WINDOW]:
-        hashed = with_windows(templates, "template", size, "hashes").select("key", F.posexplode_outer("hashes").alias("place", "hash"))
-        found = hashed.join(items.where(F.col("size") == size).drop("item_tokens", "size"), "hash")
-        hits = found if hits is None else hits.unionByName(found)
-    aligned = (
-        hits.groupBy("key", "item_id", "windows", (F.col("place") - F.col("at")).alias("start"))
-        .agg(F.count_distinct("at").alias("found"))
-        .where(F.col("found") >= F.col("windows") * MIN_COVERAGE)
-    )
-    aligned = stored(aligned, "benchmark-hits")
+    windows = _document_windows(_templates(keyed), sizes or [WINDOWS[0]])
+    aligned = stored(_aligned(windows.join(probes.select("item", "size", "words", "at", "hash"), "hash")), "benchmark-hits")
 
     suspects = _templates(keyed.join(aligned.select("key").distinct(), "key").dropDuplicates(["key"]))
-    texts = probes.select("item_id", "item_tokens").distinct()
-    checked = aligned.join(suspects.select("key", "doc_id", "tokens"), "key").join(texts, "item_id")
-    skipped = F.greatest(-F.col("start"), F.lit(0))
-    length = F.size("item_tokens")
-    slots = F.filter(
-        F.arrays_zip(
-            F.slice("tokens", F.greatest("start", F.lit(0)) + 1, length - skipped).alias("own"),
-            F.slice("item_tokens", skipped + 1, length).alias("item"),
-        ),
-        lambda x: (x["own"] >= FIRST_MARK) & (F.substring(x["own"], 1, 1) == F.substring(x["item"], 1, 1)),
-    )
-    checked = checked.withColumn("slots", F.array_distinct(slots))
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda x: x[side])))
-    one_to_one = (values("own") == F.size("slots")) & (values("item") == F.size("slots"))
+    texts = probes.select("item", "item_id", "item_tokens", "item_template").distinct()
+    checked = aligned.join(suspects.select("key", "doc_id", "tokens", "template"), "key").join(texts, "item")
     return (
-        checked.where(one_to_one)
+        _slot_values(checked)
+        .where(_consistent())
         .groupBy("key", "doc_id", "item_id")
         .agg(
-            F.max(F.col("found") / F.col("windows")).alias("coverage"),
-            F.max(F.forall("slots", lambda x: x["own"] == x["item"])).alias("verbatim"),
+            F.max("coverage").alias("coverage"),
+            F.max(F.forall("slots", lambda pair: pair["own"] == pair["item"])).alias("verbatim"),
         )
     )
 
