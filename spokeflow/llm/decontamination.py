@@ -4,7 +4,7 @@ Numbers, names and units are replaced by typed placeholders, so a question with
 other values still has the same template.  Template windows of documents are
 joined by hash to those of the benchmark.  Words inserted or left out move the
 windows after them to a neighbouring diagonal, so near diagonals are counted
-together, and the values in the slots must map one to one.
+together.  Numbers and units may take any values, but names must keep their roles.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ WINDOWS = (8, 5, 4)
 MIN_WORDS = 8
 MIN_LITERALS = 0.5
 MIN_COVERAGE = 0.5
+MAX_NAME_CONFLICTS = 0.25
 # Diagonals this far apart are counted together; long items allow a quarter of their words.
 MIN_BAND = 8
 
@@ -142,9 +143,10 @@ def _slot_values(aligned: DataFrame) -> DataFrame:
 
 
 def _consistent() -> Column:
-    """Whether the slot values of item and document map one to one."""
-    values = lambda side: F.size(F.array_distinct(F.col(f"slots.{side}")))
-    return (values("own") == F.size("slots")) & (values("item") == F.size("slots"))
+    """Whether the names of item and document map one to one, up to a few conflicts."""
+    names = F.filter("slots", lambda pair: F.startswith(pair["item"], F.lit(NAME)))
+    values = lambda side: F.size(F.array_distinct(F.transform(names, lambda pair: pair[side])))
+    return F.size(names) - F.least(values("own"), values("item")) <= F.size(names) * MAX_NAME_CONFLICTS
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
