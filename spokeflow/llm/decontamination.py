@@ -5,6 +5,7 @@ other values still has the same template.  Template windows of documents are
 joined by hash to those of the benchmark.  Words inserted or left out move the
 windows after them to a neighbouring diagonal, so near diagonals are counted
 together.  Numbers and units may take any values, but names must keep their roles.
+Windows of the plain words are joined too, which finds copies in any case.
 """
 
 from __future__ import annotations
@@ -25,25 +26,45 @@ MAX_NAME_CONFLICTS = 0.25
 MIN_BAND = 8
 
 # Private-use characters that mark a slot's type; they sort after all letters in use.
-NAME, NUMBER, UNIT, POINT = "\ue001", "\ue002", "\ue003", "\ue004"
+NAME, NUMBER, UNIT, POINT, START = "\ue001", "\ue002", "\ue003", "\ue004", "\ue005"
 FIRST_MARK = "\ue000"
 UNITS = "mm|cm|km|m|mg|kg|g|ml|l|ms|s|min|h|hours|minutes|seconds|days|years|miles|feet|inches|meters|percent|dollars|euros"
 
 
-def slot_tokens(text: Column) -> Column:
-    """Lower-cased words of a text; numbers, mid-sentence names and units carry a mark in front."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll},;]\s)(?=\p{Lu}\p{Ll})", NAME)
-    points = F.regexp_replace(named, r"(?<=\d)[.,](?=\d)", POINT)
+def _templates(df: DataFrame) -> DataFrame:
+    """Add ``tokens``, ``template`` and ``plain`` to texts.
+
+    Tokens are lower-cased words, and numbers, names and units carry a mark in
+    front.  A capital in mid-sentence makes a name, and a word that starts a
+    sentence is one when the text has it as a name elsewhere.  ``template`` has
+    each slot reduced to its mark; ``plain`` has the words without marks.
+    """
+    rest = lambda token: F.substring(token, 2, 2**31 - 1)
+    marked_by = lambda mark: F.transform(F.filter("tokens", lambda t: F.startswith(t, F.lit(mark))), rest)
+    has_names = F.contains(F.col("marked"), F.lit(NAME))
+    starts = F.regexp_replace("marked", rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{NAME}])", START)
+    points = F.regexp_replace("marked", r"(?<=\d)[.,](?=\d)", POINT)
     numbers = F.regexp_replace(points, r"\b(?=\d)", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<=\d)(\s?)(?=(?:{UNITS})\b)", f"$1{UNIT}")
-    marked = F.when(text.rlike(r"\d"), units).otherwise(named)
-    return split_words(F.lower(marked), r"[\s\p{Punct}]")
-
-
-def _templates(df: DataFrame) -> DataFrame:
-    """Add ``tokens`` and ``template``, the tokens with each slot reduced to its mark."""
-    kind = lambda token: F.when(token < FIRST_MARK, token).otherwise(F.substring(token, 1, 1))
-    return df.withColumn("tokens", slot_tokens(F.col("text"))).withColumn("template", F.transform("tokens", kind))
+    known = F.array_intersect(marked_by(START), marked_by(NAME))
+    resolved = F.transform(
+        "tokens",
+        lambda t: F.when(~F.startswith(t, F.lit(START)), t)
+        .when(F.array_contains("known", rest(t)), F.concat(F.lit(NAME), rest(t)))
+        .otherwise(rest(t)),
+    )
+    return (
+        df.withColumn("marked", F.regexp_replace("text", r"(?<=[\p{Ll},;]\s)(?=\p{Lu}\p{Ll})", NAME))
+        .withColumn("named", has_names)
+        .withColumn("marked", F.lower(F.when(F.col("named"), starts).otherwise(F.col("marked"))))
+        .withColumn("marked", F.when(F.col("text").rlike(r"\d"), units).otherwise(F.col("marked")))
+        .withColumn("tokens", split_words(F.col("marked"), r"[\s\p{Punct}]"))
+        .withColumn("known", F.when(F.col("named"), known))
+        .withColumn("tokens", F.when(F.col("named"), resolved).otherwise(F.col("tokens")))
+        .withColumn("template", F.transform("tokens", lambda t: F.when(t < FIRST_MARK, t).otherwise(F.substring(t, 1, 1))))
+        .withColumn("plain", F.transform("tokens", lambda t: F.when(t < FIRST_MARK, t).otherwise(F.translate(t, NAME + NUMBER + UNIT, ""))))
+        .drop("marked", "named", "known")
+    )
 
 
 def _covered(places: Column, size: Column) -> Column:
@@ -52,10 +73,11 @@ def _covered(places: Column, size: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Template windows of benchmark items: (item, item_id, item_tokens, item_template, size, words, at, hash).
+    """Windows of benchmark items: (item, item_id, item_tokens, item_template, exact, size, words, at, hash).
 
-    ``item`` identifies an item by id and text, and ``words`` counts its words
-    that lie in windows.  Items shorter than the shortest window are too common
+    ``exact`` tells windows of plain words from template windows.  ``item``
+    identifies an item by id and text, and ``words`` counts its words that lie in
+    such windows.  Items shorter than the shortest window are too common
     to be searched for.  Windows that are mostly slots are left out for the same
     reason.
     """
@@ -64,19 +86,24 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     size = F.coalesce(*[F.when(length >= 3 * size - 1, size) for size in WINDOWS], F.lit(WINDOWS[-1]))
     items = items.withColumn("size", size).where(length >= F.col("size"))
     for size in WINDOWS:
-        items = with_windows(items, "template", size, f"hashes_{size}")
-    hashes = F.coalesce(*[F.when(F.col("size") == size, F.col(f"hashes_{size}")) for size in WINDOWS])
+        items = with_windows(with_windows(items, "template", size, f"template_{size}"), "plain", size, f"plain_{size}")
+    hashes = lambda words: F.coalesce(*[F.when(F.col("size") == size, F.col(f"{words}_{size}")) for size in WINDOWS])
+    kinds = F.array(
+        F.struct(F.lit(False).alias("exact"), hashes("template").alias("hashes")),
+        F.struct(F.lit(True).alias("exact"), hashes("plain").alias("hashes")),
+    )
     literals = lambda at: F.size(F.filter(F.slice("template", at + 1, F.col("size")), lambda t: t < FIRST_MARK))
     windows = F.filter(
-        F.transform(hashes, lambda hash, at: F.struct(at.alias("at"), hash.alias("hash"))),
+        F.transform("kind.hashes", lambda hash, at: F.struct(at.alias("at"), hash.alias("hash"))),
         lambda window: literals(window["at"]) >= F.col("size") * MIN_LITERALS,
     )
     return (
-        items.withColumn("windows", windows)
+        items.withColumn("kind", F.explode(kinds))
+        .withColumn("windows", windows)
         .withColumn("words", _covered(F.col("windows.at"), F.col("size")))
         .select(
             F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("tokens").alias("item_tokens"),
-            F.col("template").alias("item_template"), "size", "words", F.explode("windows").alias("window"),
+            F.col("template").alias("item_template"), "kind.exact", "size", "words", F.explode("windows").alias("window"),
         )
         .select("*", "window.at", "window.hash")
         .drop("window")
@@ -84,15 +111,20 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """Hashes of all windows of documents with templates: (key, place, hash)."""
+    """Hashes of all windows of documents with templates: (key, place, hash).
+
+    The plain words of a text without slots equal its template and are not hashed again.
+    """
+    slots = F.exists("template", lambda word: word >= FIRST_MARK)
+    docs = docs.withColumn("plain", F.when(slots, F.col("plain")).otherwise(F.array().cast("array<string>")))
     for size in sizes:
-        docs = with_windows(docs, "template", size, f"hashes_{size}")
-    kinds = F.array(*[F.col(f"hashes_{size}") for size in sizes])
+        docs = with_windows(with_windows(docs, "template", size, f"template_{size}"), "plain", size, f"plain_{size}")
+    kinds = F.array(*[F.col(f"{words}_{size}") for size in sizes for words in ("template", "plain")])
     return docs.select("key", F.explode_outer(kinds).alias("hashes")).select("key", F.posexplode_outer("hashes").alias("place", "hash"))
 
 
 def _aligned(hits: DataFrame) -> DataFrame:
-    """Places where enough of an item's words are found in order: (key, item, size, coverage, found).
+    """Places where enough of an item's words are found in order: (key, item, exact, size, coverage, found).
 
     Diagonals are dealt to two sets of bands that overlap by half, so near
     diagonals always share a band, and a band never spans more than one copy.
@@ -102,13 +134,13 @@ def _aligned(hits: DataFrame) -> DataFrame:
     bands = F.array(2 * F.floor(start / width), 2 * F.floor(start / width + 0.5) + 1)
     needed = F.greatest(F.least("words", F.lit(MIN_WORDS)), (F.col("words") + F.col("size") - 1) * MIN_COVERAGE)
     return (
-        hits.select("key", "item", "size", "words", F.struct(start.alias("start"), "at").alias("hit"), F.explode(bands).alias("band"))
-        .groupBy("key", "item", "size", "words", "band")
+        hits.select("key", "item", "exact", "size", "words", F.struct(start.alias("start"), "at").alias("hit"), F.explode(bands).alias("band"))
+        .groupBy("key", "item", "exact", "size", "words", "band")
         .agg(F.collect_set("hit").alias("found"))
         .where(F.size("found") * F.col("size") >= needed)
         .withColumn("covered", _covered(F.col("found.at"), F.col("size")))
         .where(F.col("covered") >= needed)
-        .select("key", "item", "size", (F.col("covered") / F.col("words")).alias("coverage"), "found")
+        .select("key", "item", "exact", "size", (F.col("covered") / F.col("words")).alias("coverage"), "found")
     )
 
 
@@ -161,14 +193,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = [row[0] for row in probes.select("size").distinct().collect()]
     keyed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
     windows = _document_windows(_templates(keyed), sizes or [WINDOWS[0]])
-    aligned = stored(_aligned(windows.join(probes.select("item", "size", "words", "at", "hash"), "hash")), "benchmark-hits")
+    aligned = stored(_aligned(windows.join(probes.select("item", "exact", "size", "words", "at", "hash"), "hash")), "benchmark-hits")
 
     suspects = _templates(keyed.join(aligned.select("key").distinct(), "key").dropDuplicates(["key"]))
     texts = probes.select("item", "item_id", "item_tokens", "item_template").distinct()
     checked = aligned.join(suspects.select("key", "doc_id", "tokens", "template"), "key").join(texts, "item")
     return (
         _slot_values(checked)
-        .where(_consistent())
+        .where(F.col("exact") | _consistent())
         .groupBy("key", "doc_id", "item_id")
         .agg(
             F.max("coverage").alias("coverage"),
