@@ -77,17 +77,18 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
     ``exact`` tells windows of plain words from template windows.  ``item``
     identifies an item by id and text, and ``words`` counts its words that lie in
-    such windows.  Items shorter than the shortest window are too common
-    to be searched for.  Windows that are mostly slots are left out for the same
-    reason.
+    such windows.  Template windows that are short or mostly slots are too common
+    to be searched for, so very short items and plain sums are found by their
+    exact words only.  An item of one word is found wherever that word stands.
     """
     items = _templates(benchmark.where("text is not null").select("item_id", "text").distinct())
     length = F.size("tokens")
-    size = F.coalesce(*[F.when(length >= 3 * size - 1, size) for size in WINDOWS], F.lit(WINDOWS[-1]))
-    items = items.withColumn("size", size).where(length >= F.col("size"))
-    for size in WINDOWS:
+    size = F.coalesce(*[F.when(length >= 3 * size - 1, size) for size in WINDOWS], F.least(length, F.lit(WINDOWS[-1])))
+    items = items.withColumn("size", size).where(length > 0)
+    sizes = sorted({*WINDOWS, *range(1, WINDOWS[-1])})
+    for size in sizes:
         items = with_windows(with_windows(items, "template", size, f"template_{size}"), "plain", size, f"plain_{size}")
-    hashes = lambda words: F.coalesce(*[F.when(F.col("size") == size, F.col(f"{words}_{size}")) for size in WINDOWS])
+    hashes = lambda words: F.coalesce(*[F.when(F.col("size") == size, F.col(f"{words}_{size}")) for size in sizes])
     kinds = F.array(
         F.struct(F.lit(False).alias("exact"), hashes("template").alias("hashes")),
         F.struct(F.lit(True).alias("exact"), hashes("plain").alias("hashes")),
@@ -95,12 +96,14 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     literals = lambda at: F.size(F.filter(F.slice("template", at + 1, F.col("size")), lambda t: t < FIRST_MARK))
     windows = F.filter(
         F.transform("kind.hashes", lambda hash, at: F.struct(at.alias("at"), hash.alias("hash"))),
-        lambda window: literals(window["at"]) >= F.col("size") * MIN_LITERALS,
+        lambda window: F.col("kind.exact")
+        | ((F.col("size") >= WINDOWS[-1]) & (literals(window["at"]) >= F.col("size") * MIN_LITERALS)),
     )
     return (
         items.withColumn("kind", F.explode(kinds))
         .withColumn("windows", windows)
         .withColumn("words", _covered(F.col("windows.at"), F.col("size")))
+        .where(F.col("kind.exact") | (F.col("words") >= F.least(length, F.lit(MIN_WORDS))))
         .select(
             F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("tokens").alias("item_tokens"),
             F.col("template").alias("item_template"), "kind.exact", "size", "words", F.explode("windows").alias("window"),
