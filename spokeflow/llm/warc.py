@@ -28,6 +28,7 @@ RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 RECORD_END = b"\r\n\r\n"
 PAGES_PER_FILE = 5000
 BATCH = 500
+CHUNK = 1 << 16
 
 ARROW_SCHEMA = pa.schema(
     {
@@ -131,44 +132,57 @@ def _record(data: bytes, start: int) -> tuple[dict, int]:
     }, end + len(RECORD_END)
 
 
-def _member(data: bytes, start: int) -> tuple[list[dict], int]:
-    """The records of the gzip member at a position and where the member ends."""
+def _member(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at a position holds, where its readable part ends, and its damage."""
     stream = zlib.decompressobj(31)
-    try:
-        content = stream.decompress(data[start:])
-    except zlib.error as error:
-        raise ValueError("broken gzip member") from error
+    content, at = bytearray(), start
+    step = CHUNK
+    while at < len(data) and not stream.eof:
+        before = stream.copy() if step > 1 else None
+        try:
+            content += stream.decompress(data[at : at + step])
+            at += step
+        except zlib.error:
+            if before is None:
+                return bytes(content), at, "broken gzip member"
+            # Go over the chunk again byte by byte, to keep all that precedes the error.
+            stream, step = before, 1
     if not stream.eof:
-        raise ValueError("unfinished gzip member")
-    records, at = [], 0
-    while at < len(content):
-        record, at = _record(content, at)
-        records.append(record)
-    return records, len(data) - len(stream.unused_data)
+        return bytes(content), len(data), "unfinished gzip member"
+    return bytes(content), min(at, len(data)) - len(stream.unused_data), None
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Records of an archive in order, and one entry with ``damage`` per gap of unreadable bytes."""
+    """Records of an archive in order, and one entry with ``damage`` per gap of unreadable bytes.
+
+    Damage in a gzip member costs only the records it hits.  Records and gaps
+    inside a member have the member's offset and length.
+    """
     at, gap, damage = 0, None, None
     while at < len(data):
+        records, content, end = [], b"", at
         try:
             if data.startswith(GZIP, at):
-                records, end = _member(data, at)
+                content, end, error = _member(data, at)
+                records = [record for record in salvage(content) if not (error and "damage" in record)]
             else:
                 record, end = _record(data, at)
-                records = [record]
-        except ValueError as error:
-            if gap is None:
-                gap, damage = at, str(error)
-            following = RECORD_START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+                records, error = [record], None
+        except ValueError as failed:
+            error = str(failed)
+        if gap is not None and (records or not error):
             yield {"offset": gap, "length": at - gap, "damage": damage}
             gap = None
         for record in records:
-            yield {"offset": at, "length": end - at, **record}
-        at = end
+            yield {**record, "offset": at, "length": end - at}
+        if not error:
+            at = end
+            continue
+        if gap is None:
+            gap, damage = at, error
+        # A member may hold records uncompressed; those were read with it.
+        starts = (found.start() for found in RECORD_START.finditer(data, at + 1))
+        at = next((start for start in starts if start >= end or data[start : min(start + 512, end)] not in content), len(data))
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "damage": damage}
 

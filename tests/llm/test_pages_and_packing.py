@@ -38,6 +38,18 @@ def test_salvage_recovers_records_after_damage():
     assert sum(r["length"] for r in found) == len(data)
 
 
+def test_salvage_recovers_records_around_damage_inside_a_gzip_member():
+    # Deliberately corrupted archive, made up for the test.
+    texts = [np.random.default_rng(i).bytes(3000).hex() for i in range(5)]
+    records = [(warc.page_record(i, f"http://a/{i}", text, None) + "\r\n\r\n").encode() for i, text in enumerate(texts)]
+    ids = lambda data: [r["record_id"][-1] if "record_id" in r else "gap" for r in warc.salvage(data)]
+    changed = records[2].replace(texts[2][:9].encode(), b"corrupted")
+    assert ids(gzip.compress(b"".join([*records[:2], changed, *records[3:]]))) == ["0", "1", "gap", "3", "4"]
+    for level in (0, 9):
+        whole = gzip.compress(b"".join(records), level)
+        assert sorted(ids(whole[: len(whole) * 7 // 10] + gzip.compress(records[4]))) == ["0", "1", "2", "4", "gap"]
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.net/x", "https://b.example.net/en/1", "http://example.com/de/?q", "http://x.org/fr/#a", "http://net?x",
             None, "no scheme", "http://spam.biz/1", "http://fine.biz/1"]
