@@ -46,8 +46,9 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """Posterior bad rate of each host from outcomes (host, bad): (host, bad_rate, bad_rate_low).
+    """Posterior bad rates from outcomes (host, bad): (level, site, bad_rate, bad_rate_low).
 
+    A site is a host, a registered domain or a suffix, as ``level`` tells.
     ``bad`` is 0 or 1.  The registered domain is taken as the last two labels of
     the host and the suffix as the last one.  Rows without a host or an outcome
     are ignored.
@@ -65,37 +66,50 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 
     overall, strength = prior_strength(suffixes)
-    rate = shrunk(F.col("bad"), F.col("n"), F.lit(overall), strength)
-    priors = suffixes.select("suffix", rate.alias("prior"))
-    for level, key in ((domains, "suffix"), (hosts, "domain")):
-        _, strength = prior_strength(level)
+    rated = suffixes.withColumn("rate", shrunk(F.col("bad"), F.col("n"), F.lit(overall), strength))
+    reputation = _bounded(rated, "suffix", strength)
+    for sites, level, above in ((domains, "domain", "suffix"), (hosts, "host", "domain")):
+        _, strength = prior_strength(sites)
         rate = shrunk(F.col("bad"), F.col("n"), F.col("prior"), strength)
-        level = level.join(priors, key).withColumn("rate", rate)
-        priors = level.select("domain", F.col("rate").alias("prior")) if key == "suffix" else level
-    return priors.select("host", F.col("rate").alias("bad_rate"), lower_bound(F.col("rate"), F.col("n"), strength).alias("bad_rate_low"))
+        rated = sites.join(rated.select(above, F.col("rate").alias("prior")), above).withColumn("rate", rate)
+        reputation = reputation.unionByName(_bounded(rated, level, strength))
+    return reputation
+
+
+def _bounded(rated: DataFrame, level: str, strength: float) -> DataFrame:
+    low = lower_bound(F.col("rate"), F.col("n"), strength)
+    return rated.select(F.lit(level).alias("level"), F.col(level).alias("site"), F.col("rate").alias("bad_rate"), low.alias("bad_rate_low"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES) -> DataFrame:
     """Verdict of every page: (page_id, host, path, rule, verdict, bad_rate).
 
     ``outcomes`` holds (host, bad) of labelled pages.  A rule that covers the URL
-    decides; otherwise the host's reputation does, and hosts without labelled
-    pages are allowed.  A NULL URL, or one without ``://``, has an empty host and
+    decides; otherwise the host's reputation does.  A host without labelled pages
+    has the reputation of its registered domain, or else of its suffix, and is
+    allowed when these have none either.  A NULL URL, or one without ``://``, has an empty host and
     path and is allowed.  Repeated rows are each judged.
     """
     located = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     matched = matching_rule(F.col("host"), F.col("path"), rules)
-    blocked = F.coalesce(F.col("bad_rate_low") > MAX_BAD_RATE, F.lit(False))
+    reputation = stored(host_reputation(outcomes), "host-reputation")
+    sites = {"host": F.col("host"), "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
+    for level, site in sites.items():
+        known = reputation.where(F.col("level") == level).select(
+            F.col("site").alias(f"{level}_site"), F.struct("bad_rate", "bad_rate_low").alias(f"{level}_record")
+        )
+        located = located.join(known, site == F.col(f"{level}_site"), "left")
+    record = F.coalesce(*[F.col(f"{level}_record") for level in sites])
+    blocked = F.coalesce(record["bad_rate_low"] > MAX_BAD_RATE, F.lit(False))
     return (
-        located.join(stored(host_reputation(outcomes), "host-reputation"), "host", "left")
-        .withColumn("match", matched)
+        located.withColumn("match", matched)
         .select(
             "page_id",
             "host",
             "path",
             F.col("match.rule").alias("rule"),
             F.coalesce("match.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
-            "bad_rate",
+            record["bad_rate"].alias("bad_rate"),
         )
     )
 

@@ -61,6 +61,16 @@ def test_url_rules_and_reputation(spark):
     assert (rows[4].host, rows[4].path, rows[5].host) == ("net", "", "")
 
 
+def test_hosts_without_outcomes_have_the_reputation_of_their_domain_or_suffix(spark):
+    hosts = ["new.spam.biz", "new.fine.biz", "other.bad", "unknown.zone"]
+    pages = spark.createDataFrame([(i, f"http://{host}/1") for i, host in enumerate(hosts)], "page_id long, url string")
+    known = [("a.spam.biz", 1), ("b.spam.biz", 1), ("a.fine.biz", 0), ("b.fine.biz", 0), ("a.bad", 1), ("b.bad", 1), ("a.good", 0)]
+    outcomes = spark.createDataFrame([row for row in known for _ in range(300)], "host string, bad int")
+    rows = sorted(url_reputation.judge_urls(pages, outcomes, rules=(("allow", "rule.example", "/"),)).collect())
+    assert [r.verdict for r in rows] == ["block", "allow", "block", "allow"]
+    assert [r.bad_rate is None for r in rows] == [False, False, False, True]
+
+
 def test_patterns_hold_every_piece_once_with_little_waste():
     rng = np.random.default_rng(1)
     sizes, counts = np.arange(1, 65), rng.integers(1, 500, 64)
