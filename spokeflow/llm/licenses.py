@@ -5,6 +5,7 @@ the license templates.  A hit votes for its diagonal, the document position at
 which the template would start.  Diagonals close to each other belong to one
 copy with words inserted or left out, so they are merged, and a merged span
 counts when it covers enough of the template without much else in between.
+Licenses that differ in one word are told apart by the words in the span.
 """
 
 from __future__ import annotations
@@ -41,7 +42,33 @@ NOTICES = (
             "fee is hereby granted"),
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("gpl-2", "licensed under the GNU General Public License, version 2"),
+    ("lgpl", "licensed under the GNU Lesser General Public License, version 3"),
+    ("agpl", "licensed under the GNU Affero General Public License, version 3"),
+    ("lgpl", "This library is free software: you can redistribute it and/or modify it under the terms of the "
+             "GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+             "GNU Affero General Public License as published by the Free Software Foundation"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 )
+# Words that tell similar licenses apart: label to (groups of which one word each is needed,
+# words that belong to another license).
+NC, ND, SA = ("noncommercial", "commercial"), ("noderivatives", "noderivs", "derivatives", "derivs"), ("sharealike", "alike")
+DECIDING = {
+    **{label: ([part for name, part in (("nc", NC), ("nd", ND), ("sa", SA)) if name in label.split("-")],
+               [word for name, part in (("nc", NC), ("nd", ND), ("sa", SA)) if name not in label.split("-") for word in part])
+       for label in ("cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nd", "cc-by-nc-sa", "cc-by-nc-nd")},
+    "gpl": ([], ["lesser", "library", "affero"]),
+    "gpl-2": ([("2",)], ["lesser", "library", "affero"]),
+    "gpl-3": ([("3",)], ["lesser", "library", "affero"]),
+    "lgpl": ([("lesser", "library")], []),
+    "agpl": ([("affero",)], []),
+    "apache-2": ([("2",)], []),
+    "mpl-2": ([("2",)], []),
+}
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -93,12 +120,40 @@ def find_licenses(docs: DataFrame) -> DataFrame:
             F.size(F.array_distinct(F.flatten(F.collect_list("voters")))).alias("votes"),
             F.min(F.col("diagonal") + F.array_min("voters")).alias("first_word"),
             F.max(F.col("diagonal") + F.array_max("voters") + GRAM - 1).alias("last_word"),
+            F.max(F.array_max("voters")).alias("last_gram"),
         )
         .withColumn("score", F.col("votes") / F.col("size"))
     )
     span = F.col("last_word") - F.col("first_word") + 1
     verified = (F.col("score") >= MIN_COVERAGE) & (F.col("votes") + GRAM - 1 >= span * MIN_DENSITY)
-    return phrases.unionByName(merged.where(verified).select(*phrases.columns))
+    notices = stored(merged.where(verified), "license-notices")
+    return phrases.unionByName(_decided(notices, docs).select(*phrases.columns))
+
+
+def _decided(notices: DataFrame, docs: DataFrame) -> DataFrame:
+    """The notices whose span has the deciding words of their label.
+
+    A span whose last words were not matched is read on by as many words, and a
+    few more.  Of several version numbers the first one counts.
+    """
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
+    texts = keyed.join(notices.select("key").distinct(), "key").dropDuplicates(["key"])
+    words = texts.select("key", split_words(ascii_lower(F.col("text")), SEPARATORS).alias("words"))
+    missing = F.col("size") - 1 - F.col("last_gram")
+    after = F.when(missing > 0, missing + MAX_DIAGONAL_GAP).otherwise(0)
+    length = F.col("last_word") - F.col("first_word") + 1 + after
+    spans = notices.join(words, "key").withColumn("span", F.slice("words", F.col("first_word") + 1, length.cast("int")))
+    has = lambda group: F.arrays_overlap("span", F.array(*map(F.lit, group)))
+    version = F.get(F.filter("span", lambda word: word.rlike(r"^v?[1-3]$")), F.lit(0))
+    decided = F.lit(True)
+    for label, (needed, others) in DECIDING.items():
+        fits = F.lit(True)
+        for group in needed:
+            fits &= F.coalesce(F.ltrim(version, F.lit("v")) == group[0], F.lit(False)) if group[0].isdigit() else has(group)
+        if others:
+            fits &= ~has(others)
+        decided &= (F.col("label") != label) | fits
+    return spans.where(decided)
 
 
 def _joined(labels: Column) -> Column:
