@@ -200,6 +200,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words have no links.  Rows repeated under one id are one document and share
     its verdict.  A NULL id never represents a component that has another id.
     """
+    return _members(docs).drop("component")
+
+
+def _members(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with ``component``, which also tells groups without any id apart; NULL for single rows."""
     rows = stored(
         with_shingles(docs.select("doc_id", "text")).select(
             "doc_id",
@@ -233,23 +238,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     components = connected_components(similar_pairs(lists, listed.select("node", "sketch"), sets))
     ids = components.join(nodes.select("node", "first_id"), "node")
     lowest = ids.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    linked = ids.join(lowest, "component").select("node", "linked_id")
+    linked = ids.join(lowest, "component").select("node", "linked_id", "component")
     groups = (
         nodes.join(linked, "node", "left")
-        .where("copies > 1 or linked_id is not null")
-        .select("h1", "h2", F.coalesce("linked_id", "first_id").alias("group_id"))
+        .where("copies > 1 or component is not null")
+        .select("h1", "h2", F.coalesce("linked_id", "first_id").alias("group_id"), F.coalesce("component", "node").alias("component"))
     )
     member = rows.drop("sketch").join(stored(groups, "groups"), ["h1", "h2"], "left")
     return member.withColumn("component_id", F.coalesce("group_id", "doc_id")).select(
-        "doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        "doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "component"
     )
 
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that represent their component, with all their columns."""
+    """One row of each component, with all its columns.
+
+    Texts without words have no links, but of rows with equal id and text one is kept.
+    """
     key = F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).alias("key")
-    gone = stored(near_duplicates(docs).where("not kept").select(key).distinct(), "duplicates")
-    return join_on_row_key(docs, gone, "left_anti")
+    texts = stored(_members(docs).groupBy(key, "component", "kept").agg(F.count("*").alias("copies")), "duplicates")
+    chosen = texts.where("kept and component is not null").groupBy("component").agg(F.min("key.hash").alias("chosen"))
+    judged = texts.join(chosen, "component", "left").select(
+        "key", (F.col("kept") & F.coalesce(F.col("key.hash") == F.col("chosen"), F.lit(True))).alias("kept"), "copies"
+    )
+    special = stored(judged.where("not kept or copies > 1"), "duplicates")
+    repeated = join_on_row_key(docs, special.where("kept").select("key"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_on_row_key(docs, special.select("key"), "left_anti").unionByName(repeated)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
