@@ -89,7 +89,12 @@ def test_repairs_are_the_cheapest_and_first_in_order(spark):
 def test_long_conversations_are_repaired_in_parts(spark, monkeypatch):
     rng = random.Random(2)
     line = [(n, ("user", "assistant", "tool")[n % 7 % 3], f"{n} {'.' * (n % 5 > 0)}") for n in range(300)]
-    found = compare(spark, {1: line, 2: made_up(rng, 5), 3: line[:150] * 2})
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # or the small table would be one partition
+    try:
+        found = compare(spark, {1: line, 2: made_up(rng, 5), 3: line[:150] * 2})
+    finally:
+        spark.conf.set(key, "true")
     assert [row.conv_id for row in found if row.audit is None]
 
     # With a small limit a conversation is cut inside a partition as well.
