@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import DEFAULT_DAY
-from spokeflow.operators import filters, landing_quality, marts, models, quality
+from spokeflow.operators import balance, filters, landing_quality, marts, models, quality
 from spokeflow.sources.tables import read_source
 
 
@@ -37,6 +37,11 @@ def trips_with_station(spark: SparkSession, source_dir: str, day: str = DEFAULT_
     )
 
 
+def job_station_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures, arrivals and bikes needed at midnight for every station and day."""
+    return balance.station_balance(_t(spark, source_dir, "trips"))
+
+
 def fact_trips_daily(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     return models.fact_trips_daily(_t(spark, source_dir, "trips"), day)
 
@@ -271,3 +276,17 @@ STATIONS_WITH_REGION_SQL = "SELECT * FROM stations WHERE region_id <> ''"
 TRIPS_WITH_GENDER_SQL = f"SELECT * FROM trips WHERE {_TRIP_DAY} = {_DAY} AND member_gender IS NOT NULL"
 
 FEMALE_REGION_FACTS_SQL = f"SELECT * FROM ({FACT_WITH_REGION_SQL}) WHERE member_gender = 'Female'"
+
+JOB_STATION_BALANCE_SQL = """
+WITH events AS (
+  SELECT start_station_id AS station_id, start_date AS moment, 1 AS taken FROM trips
+  UNION ALL SELECT end_station_id, end_date, -1 FROM trips),
+running AS (
+  SELECT CAST(timezone('UTC', moment) AS DATE) AS trip_date, station_id, taken,
+         SUM(taken) OVER (PARTITION BY station_id, CAST(timezone('UTC', moment) AS DATE)
+                          ORDER BY moment RANGE UNBOUNDED PRECEDING) AS lead
+  FROM events WHERE station_id IS NOT NULL AND moment IS NOT NULL)
+SELECT trip_date, station_id, COUNT(*) FILTER (taken > 0) AS departures, COUNT(*) FILTER (taken < 0) AS arrivals,
+       CAST(GREATEST(MAX(lead), 0) AS BIGINT) AS bikes_needed
+FROM running GROUP BY 1, 2
+"""

@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 
 from spokeflow.functions.records import delimited_options, parse_delimited, parse_json_object, with_record
 from spokeflow.schemas import TRIP_JSON_SCHEMA, TRIP_SCHEMA, schema_from_document
-from spokeflow.sources.text import located_lines, number_lines, relative_name
+from spokeflow.sources.text import located_lines, number_lines, rejected_lines, relative_name
 from spokeflow.warehouse.tables import WRITE_MODES, stage
 
 # CSV dialect of exported files: NULL is an unquoted empty field, '' is "",
 # inner quotes are doubled, instants carry six fraction digits and " UTC".
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS 'UTC'"
+EXPORT_SHARD_ROWS = 500_000
 
 
 class TooManyBadLines(RuntimeError):
@@ -52,7 +53,8 @@ def _parsed_lines(located: DataFrame, typed: list[Column], reason: Column) -> Da
     return stage(parsed, "parsed-lines")
 
 
-def _rejects(staged: DataFrame, folder: str) -> DataFrame:
+def staged_rejects(staged: DataFrame, folder: str) -> DataFrame:
+    """The bad lines of a staged parse, with file name, line number and reason."""
     bad = staged.where(F.col("_reason").isNotNull()).select(
         "_path", "_block", "_row", "_bad_value", "_reason"
     )
@@ -79,7 +81,7 @@ def _publish(
         F.count_if(F.col("_reason").isNull()).alias("good"),
     ).first()
     bad_lines, good_lines = counts["bad"], counts["good"]
-    rejects = _rejects(staged, folder)
+    rejects = staged_rejects(staged, folder)
     if max_bad_lines is not None and bad_lines > max_bad_lines:
         raise TooManyBadLines(
             f"{bad_lines} bad lines in {folder} exceed the limit of {max_bad_lines}"
@@ -87,7 +89,7 @@ def _publish(
     good = staged.where(F.col("_reason").isNull()).select(*schema.fieldNames())
     stored = good
     if table is not None:
-        stored = WRITE_MODES[mode](good, table, staged=True)
+        stored = WRITE_MODES[mode](good, table)
     if quarantine is not None and bad_lines:
         rejects.write.mode("append").saveAsTable(quarantine)
     rows = stored.count() if table is not None and mode == "append" else good_lines
@@ -96,7 +98,7 @@ def _publish(
 
 def parse_csv_files(
     spark: SparkSession,
-    folder: str,
+    folder: str | list[str],
     schema: StructType = TRIP_SCHEMA,
     required: tuple[str, ...] = (),
     pattern: str | None = "*.csv",
@@ -114,15 +116,15 @@ def load_csv(
     table: str | None,
     schema: StructType = TRIP_SCHEMA,
     pattern: str | None = "*.csv",
-    max_bad_lines: int | None = 0,
+    max_bad_lines: int | None = None,
     mode: str = "truncate",
     required: tuple[str, ...] = (),
     quarantine: str | None = None,
 ) -> LoadResult:
     """Load headerless CSV files by position under ``schema``.
 
-    More than ``max_bad_lines`` bad lines fail the load before the target is
-    touched.  Otherwise the good rows are written with ``mode`` ('truncate'
+    More than ``max_bad_lines`` bad lines (no limit by default) fail the load before
+    the target is touched.  Otherwise the good rows are written with ``mode`` ('truncate'
     replaces the table, 'append' adds to it) and bad lines are appended to
     ``quarantine`` with file name, line number and reason.
     """
@@ -136,7 +138,7 @@ def load_csv_with_schema_file(
     table: str,
     schema_path: str,
     pattern: str | None = "*.csv",
-    max_bad_lines: int | None = 0,
+    max_bad_lines: int | None = None,
     quarantine: str | None = None,
 ) -> LoadResult:
     """Append CSV files under a schema kept as a JSON list of ``{name, type, mode}``.
@@ -167,7 +169,9 @@ def csv_rejects(
     pattern: str | None = "*.csv",
 ) -> DataFrame:
     """Every landed line that breaks ``schema``, with file name, line number and reason."""
-    return _rejects(parse_csv_files(spark, folder, schema, required, pattern), folder)
+    located = with_record(located_lines(spark, folder, pattern), "value", schema)
+    _, reason = parse_delimited(F.col("value"), schema, required, record=F.col("_record"))
+    return rejected_lines(located, reason, folder)
 
 
 def load_ndjson(
@@ -176,15 +180,18 @@ def load_ndjson(
     table: str | None,
     schema: StructType = TRIP_JSON_SCHEMA,
     pattern: str | None = "*.json",
-    max_bad_lines: int | None = 0,
+    max_bad_lines: int | None = None,
+    quarantine: str | None = None,
 ) -> LoadResult:
     """Append newline-delimited JSON objects, matched to ``schema`` by field name.
 
+    Bad lines are appended to ``quarantine``.
+
     ``rows`` reports the table's total rows after the append; ``good`` holds
     the rows this load added.
     """
     staged = _parsed_lines(located_lines(spark, folder, pattern), *parse_json_object(F.col("value"), schema))
-    return _publish(spark, staged, schema, folder, table, "append", max_bad_lines, None)
+    return _publish(spark, staged, schema, folder, table, "append", max_bad_lines, quarantine)
 
 
 def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
@@ -194,11 +201,13 @@ def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
 
     NULL is written as an unquoted empty field and '' as a quoted one, so a
     strict load under the same schema gives the rows back unchanged.  Values with
-    line breaks come back through ``read_csv_export`` only.  Export at least two
-    columns: Spark writes no line for a NULL that is a row's only value.
+    line breaks come back through ``read_csv_export`` only, which reads a shard in one
+    task; ``EXPORT_SHARD_ROWS`` bounds the shards.  Export at least two columns: Spark
+    writes no line for a NULL that is a row's only value.
     """
     (
         df.write.mode(mode)
+        .option("maxRecordsPerFile", EXPORT_SHARD_ROWS)
         .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
@@ -212,29 +221,22 @@ def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     )
 
 
-def _parsed_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Staged parse of headerless CSV records that may span lines: typed fields and ``_reason``."""
+def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read an export folder back under ``schema``; a bad record fails the query that meets it.
+
+    Quoted values may hold line breaks, so each shard is read by one task.
+    """
     names = schema.fieldNames()
     records = (
         spark.read.schema(", ".join(f"`{name}` string" for name in [*names, "_corrupt"]))
         .options(**delimited_options(","), multiLine=True, lineSep="\n", pathGlobFilter="*.csv")
         .csv(folder)
-        .withColumn("_record", F.struct(*names, "_corrupt"))
     )
-    typed, reason = parse_delimited(None, schema, record=F.col("_record"))
-    return stage(records.select(*typed, reason.alias("_reason")), "export-read")
-
-
-def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read an export folder back under ``schema``; any bad record is an error.
-
-    Quoted values may hold line breaks, so each shard is read by one task.
-    """
-    staged = _parsed_records(spark, folder, schema)
-    bad = staged.where(F.col("_reason").isNotNull()).count()
-    if bad:
-        raise TooManyBadLines(f"{bad} records of {folder} do not match the schema")
-    return staged.select(*schema.fieldNames())
+    typed, reason = parse_delimited(None, schema, record=F.struct(*names, "_corrupt"))
+    # The message names the first value, as Spark runs no query that reads nothing but corrupt records.
+    first = F.coalesce(names[0], F.lit(""))
+    error = F.raise_error(F.concat(F.lit(f"{folder} holds a record that does not match the schema: "), reason, F.lit(" after "), first))
+    return records.where(F.when(reason.isNull(), True).otherwise(error.cast("boolean"))).select(*typed)
 
 
 def read_headered_csv(
@@ -259,7 +261,7 @@ def load_headered_csv(
     """Append headered delimited files with inferred types; ``rows`` is the number loaded."""
     staged = stage(read_headered_csv(spark, folder, sep, pattern), "headered-csv")
     loaded = staged.count()
-    stored = WRITE_MODES["append"](staged, table, staged=True)
+    stored = WRITE_MODES["append"](staged, table)
     empty = spark.createDataFrame([], "file_name string, line_no bigint, value string, reason string")
     return LoadResult(stored, loaded, 0, staged, empty)
 

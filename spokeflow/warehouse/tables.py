@@ -1,10 +1,9 @@
 """Table writes with the failure behaviour a daily warehouse needs.
 
-Every replacing write first *stages* its input as Parquet in the shared work
-folder (``spark.checkpoint.dir``).  Staging runs the whole query, so a failing
-query raises before the target is touched, and it cuts the lineage, so the
-publish step only copies finished files.  Publishing itself is not atomic on
-plain Parquet tables: one writer per table at a time is assumed.
+Every replacing write runs its whole query into a new folder first, so a failing
+query raises before the target is touched.  The table or its days are then pointed
+to the new files by catalog changes, which copy nothing.  One writer per table at a
+time is assumed.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,10 @@ from spokeflow.functions.dates import as_date
 from spokeflow.session import checkpoint_root, new_name, new_work_dir, prepare
 
 
+# What Spark calls the partition of rows whose value is NULL.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 class WriteRefused(RuntimeError):
     """A guarded write found the target in a state it must not change."""
 
@@ -53,27 +56,14 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def stage(df: DataFrame, purpose: str = "stage", staged: bool = False) -> DataFrame:
-    """Run ``df`` to Parquet files in a fresh work folder and read them back.
-
-    ``staged=True`` says ``df`` already reads finished files (a projection or
-    filter of a staged copy), so it is returned as it is.
-    """
-    if staged:
-        return df
+def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Run ``df`` to Parquet files in a fresh work folder and read them back."""
     spark = _spark(df)
     path = new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def _by_name(df: DataFrame, target_columns: list[str]) -> DataFrame:
-    missing = [c for c in target_columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"input lacks target columns {missing}")
-    return df.select(*target_columns)
-
-
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
@@ -86,13 +76,19 @@ def _by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
-def _appender(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrameWriter:
-    """A writer that appends in the table's own partitioning; ``partition_by`` is for a new table."""
+def write_append(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Add rows, matched to the target's columns by name; nothing is removed.
+
+    Rows go by the table's own partitioning; ``partition_by`` is for a new table.
+    """
     spark = _spark(df)
-    columns = _partition_columns(spark, table) if table_exists(spark, table) else partition_by
-    if not columns:
-        return df.write.mode("append")
-    return _by_partition(df, columns).write.mode("append").partitionBy(*columns)
+    exists = table_exists(spark, table)
+    columns = _partition_columns(spark, table) if exists else partition_by
+    writer = _by_partition(df, columns).write.partitionBy(*columns) if columns else df.write
+    if not exists:
+        writer = writer.option("path", _first_version(spark, table))
+    writer.mode("append").saveAsTable(table)
+    return spark.table(table)
 
 
 def write_create_if_needed(df: DataFrame, table: str, database_location: str | None = None) -> DataFrame:
@@ -105,21 +101,12 @@ def write_create_if_needed(df: DataFrame, table: str, database_location: str | N
     db = database_of(table)
     if db:
         ensure_database(spark, db, database_location)
-    _appender(df, table).saveAsTable(table)
-    return spark.table(table)
-
-
-def write_append(
-    df: DataFrame, table: str, partition_by: list[str] | None = None, staged: bool = False
-) -> DataFrame:
-    """Add rows, matched to the target's columns by name; nothing is removed."""
-    _appender(df, table, partition_by).saveAsTable(table)
-    return _spark(df).table(table)
+    return write_append(df, table)
 
 
 def _table_facts(spark: SparkSession, table: str) -> dict[str, str]:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return {r.col_name: r.data_type for r in rows if r.col_name in ("Location", "Provider")}
+    return {r.col_name: r.data_type for r in rows if r.col_name in ("Location", "Provider", "Type")}
 
 
 def _next_version(location: str) -> str:
@@ -135,64 +122,66 @@ def _first_version(spark: SparkSession, table: str) -> str:
     return _next_version(f"{location.rstrip('/')}/{table.split('.')[-1].strip('`').lower()}")
 
 
-@contextmanager
-def _static_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Make overwrites replace whole tables, whatever the session is set to."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "static")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def _before(table: str) -> str:
+    """Name under which a table waits while its successor takes its place."""
+    return f"{table}__before"
 
 
-def write_truncate(
-    df: DataFrame, table: str, partition_by: list[str] | None = None, staged: bool = False
-) -> DataFrame:
-    """Replace the whole table with ``df``; the old rows survive a failing query.
-
-    Every version of a table has a folder of its own, so a dropped table can be
-    written again.  An existing unpartitioned Parquet table gets the new rows
-    written once into a new folder; only after that write succeeded does the
-    table switch to it, a single catalog change.  The previous folder is left in
-    place for rollback and retention.  Partitioned tables stage the rows first
-    and then overwrite all partitions.
-
-    Columns are matched by name.  Input with other columns or types than the
-    table is refused before anything is written, so no column is lost and the
-    table never points to files it cannot read.
+def _restore(spark: SparkSession, table: str) -> None:
+    """Bring a table back that an interrupted replacement left under its waiting name."""
+    if not table_exists(spark, table) and table_exists(spark, _before(table)):
+        spark.sql(f"ALTER TABLE {_before(table)} RENAME TO {table}")
+
+
+def _take_place(spark: SparkSession, successor: str, table: str) -> None:
+    """Let a finished table take the name of another one.
+
+    Both steps only change the catalog.  When the second fails the first is undone,
+    and a run that is killed between them is mended by the next write.
+    """
+    kept = f"{table}__v{uuid.uuid4().hex[:12]}"
+    managed = _table_facts(spark, table).get("Type") == "MANAGED"
+    spark.sql(f"ALTER TABLE {table} RENAME TO {_before(table)}")
+    try:
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+    except Exception:
+        _restore(spark, table)
+        raise
+    # Dropping a managed table would delete its files.
+    spark.sql(f"ALTER TABLE {_before(table)} RENAME TO {kept}" if managed else f"DROP TABLE {_before(table)}")
+
+
+def write_truncate(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the whole table with ``df``, its columns and types included.
+
+    The old rows and columns survive a failing query.  Every version of a table has
+    a folder of its own, so ``df`` may read the table it replaces, and earlier folders
+    stay for rollback and retention.  Where the columns stay as they are, in any
+    order, an unpartitioned table is pointed to its new folder.  Otherwise a new
+    table is written and takes the old one's name.  A partitioned table stays
+    partitioned as long as it has those columns; ``partition_by`` overrides this.
     """
     spark = _spark(df)
+    _restore(spark, table)
     if not table_exists(spark, table):
-        # a failing query creates no table, so there is nothing to protect
-        rows = _by_partition(df, partition_by) if partition_by else df
-        writer = rows.write.mode("overwrite").option("path", _first_version(spark, table))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(table)
-        return spark.table(table)
+        return write_append(df, table, partition_by)
     new, old = ({f.name.lower(): f.dataType.simpleString() for f in x.schema.fields} for x in (df, spark.table(table)))
-    if new != old:
-        changed = sorted(name for name in new.keys() | old.keys() if new.get(name) != old.get(name))
-        raise WriteRefused(f"columns {changed} of {table} differ from the input's; drop the table to change them")
-    rows = _by_name(df, spark.table(table).columns)
-    facts = _table_facts(spark, table)
-    partitions = _partition_columns(spark, table)
-    if partitions or facts.get("Provider", "").lower() != "parquet":
-        finished = stage(rows, staged=staged)
-        finished = _by_partition(finished, partitions) if partitions else finished
-        with _static_overwrite(spark):
-            finished.write.insertInto(table, overwrite=True)
+    rows = df.select(*spark.table(table).columns) if new == old else df
+    facts, partitions = _table_facts(spark, table), _partition_columns(spark, table)
+    if new == old and not partitions and not partition_by and facts.get("Provider", "").lower() == "parquet":
+        version = _next_version(facts["Location"])
+        rows.write.mode("errorifexists").parquet(version)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.sql(f"REFRESH TABLE {table}")
         return spark.table(table)
-    version = _next_version(facts["Location"])
-    rows.write.mode("errorifexists").parquet(version)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-    spark.sql(f"REFRESH TABLE {table}")
+    successor = f"{table}__next{uuid.uuid4().hex[:12]}"
+    kept = partitions if {name.lower() for name in partitions} <= new.keys() else None
+    write_append(rows, successor, partition_by or kept)
+    _take_place(spark, successor, table)
     return spark.table(table)
 
 
-def write_if_empty(df: DataFrame, table: str, staged: bool = False) -> DataFrame:
+def write_if_empty(df: DataFrame, table: str) -> DataFrame:
     """Write only into an absent or empty table; otherwise raise and change nothing.
 
     The append commits as one Spark job, so a failing query adds no rows.
@@ -200,109 +189,87 @@ def write_if_empty(df: DataFrame, table: str, staged: bool = False) -> DataFrame
     spark = _spark(df)
     if table_exists(spark, table) and not spark.table(table).isEmpty():
         raise WriteRefused(f"{table} already holds rows")
-    _appender(df, table).saveAsTable(table)
-    return spark.table(table)
+    return write_append(df, table)
 
 
 WRITE_MODES = {"truncate": write_truncate, "append": write_append, "if_empty": write_if_empty}
 
 
-def _refuse_outside(rows: DataFrame, table: str, day_column: str, first: dt.date, last: dt.date) -> None:
-    day = F.col(day_column)
-    if not rows.where(day.isNull() | (day < F.lit(first)) | (day > F.lit(last))).isEmpty():
-        raise WriteRefused(f"input holds rows outside {first}..{last} for {table}")
+# Values of a partition's columns as text, None for NULL.
+PartitionKey = tuple[str | None, ...]
 
 
-def replace_day(
-    df: DataFrame, table: str, day: str | dt.date, day_column: str = "trip_date", staged: bool = False
-) -> DataFrame:
-    """Replace exactly one day of a Parquet table partitioned by ``day_column``.
+def _known_partitions(spark: SparkSession, table: str) -> set[PartitionKey]:
+    values = lambda name: [unquote(part.partition("=")[2]) for part in name.split("/")]
+    names = [row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return {tuple(None if value == NO_VALUE else value for value in values(name)) for name in names}
 
-    The rows are written to a folder of their own, and one catalog change then
-    points the day to it, so readers and failures never meet a half-written day.
-    Rows dated outside the day make the write fail before anything changes; an
-    input without rows clears the day.  Other days are never rewritten.
+
+def _written_partitions(rows: DataFrame, version: str, columns: list[str]) -> dict[PartitionKey, str]:
+    """The partitions that have rows below a folder, and the folders that hold them."""
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    written = _spark(rows).read.schema(rows.schema).parquet(version)
+    found = written.select(*[F.col(name).cast("string") for name in columns], folder).distinct().collect()
+    return {tuple(row[:-1]): unquote(row[-1]) for row in found}
+
+
+def _partition_clause(columns: list[str], key: PartitionKey) -> str:
+    text = lambda value: "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"PARTITION ({', '.join(f'`{name}` = {text(value)}' for name, value in zip(columns, key))})"
+
+
+def replace_partitions(
+    df: DataFrame, table: str, columns: list[str], covers: Callable[[PartitionKey], bool], single: bool = False
+) -> set[PartitionKey]:
+    """Replace the partitions that ``covers`` accepts with ``df``; those without rows are cleared.
+
+    All rows are written before the first partition changes, and each partition changes
+    in one step of the catalog, so after a failure every one is old or new and a rerun
+    completes the work.  Rows outside make the write fail before anything changes.  The
+    table is partitioned by ``columns`` and created when absent.  ``single`` says that
+    all rows belong to one partition.  Returns the partitions that had or have rows.
     """
     spark = _spark(df)
-    d = as_date(day)
-    if not table_exists(spark, table):
-        new = stage(df, staged=staged)
-        _refuse_outside(new, table, day_column, d, d)
-        new.write.partitionBy(day_column).mode("append").saveAsTable(table)
-        return spark.table(table)
-    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(table).schema.fields]
-    version = _next_version(_table_facts(spark, table)["Location"])
-    df.select(*columns).write.mode("errorifexists").parquet(version)
-    _refuse_outside(spark.read.parquet(version), table, day_column, d, d)
-    partition = f"PARTITION (`{day_column}` = DATE '{d.isoformat()}')"
-    if spark.sql(f"SHOW PARTITIONS {table} {partition}").isEmpty():
-        spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION '{version}'")
-    else:
-        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{version}'")
+    exists = table_exists(spark, table)
+    if exists:
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(table).schema.fields])
+    version = _next_version(_table_facts(spark, table)["Location"]) if exists else _first_version(spark, table)
+    (df.write if single else _by_partition(df, columns).write.partitionBy(*columns)).parquet(version)
+    folders = _written_partitions(df, version, columns)
+    if outside := [key for key in folders if not covers(key)]:
+        raise WriteRefused(f"input for {table} holds rows of other partitions, such as {outside[0]}")
+    if not exists:
+        write_append(spark.createDataFrame([], df.schema), table, columns)
+    known = {key for key in _known_partitions(spark, table) if covers(key)}
+    if cleared := known - folders.keys():
+        nothing = _next_version(version)
+        spark.createDataFrame([], df.schema).write.parquet(nothing)
+        folders |= dict.fromkeys(cleared, nothing)
+    places = {key: (_partition_clause(columns, key), f"LOCATION '{folder}'") for key, folder in folders.items()}
+    if added := [" ".join(place) for key, place in places.items() if key not in known]:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    for key in known:
+        spark.sql(f"ALTER TABLE {table} {' SET '.join(places[key])}")
     spark.sql(f"REFRESH TABLE {table}")
-    return spark.table(table)
+    return set(folders)
 
 
-def replace_days(
-    df: DataFrame,
-    table: str,
-    first: str | dt.date,
-    last: str | dt.date,
-    day_column: str = "trip_date",
-    staged: bool = False,
-) -> DataFrame:
-    """Replace every day of an inclusive range in one write; days without rows are cleared.
+def replace_day(df: DataFrame, table: str, day: str | dt.date, day_column: str = "trip_date") -> DataFrame:
+    """Replace exactly one day of a table partitioned by ``day_column``; an input without rows clears it."""
+    key = (as_date(day).isoformat(),)
+    replace_partitions(df, table, [day_column], lambda found: found == key, single=True)
+    return _spark(df).table(table)
 
-    Days present in the input replace their partitions through dynamic
-    partition overwrite.  Days of the range missing from the input are then
-    cleared one by one; only that short day list reaches the driver.
 
-    Dynamic overwrite is switched on in the session for this write only (the
-    writer option is not honoured for catalog tables), so do not run another
-    partitioned-table overwrite in the same session at the same time;
-    unpartitioned tables are not affected.
-    """
-    spark = _spark(df)
-    a, b = as_date(first), as_date(last)
-    staged = stage(df, staged=staged)
-    _refuse_outside(staged, table, day_column, a, b)
-    if not table_exists(spark, table):
-        _by_partition(staged, [day_column]).write.partitionBy(day_column).mode("append").saveAsTable(table)
-        return spark.table(table)
-    present = {r[0] for r in staged.select(day_column).distinct().collect()}
-    columns = spark.table(table).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        _by_partition(_by_name(staged, columns), [day_column]).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
-    others = [c for c in columns if c != day_column]
-    empty = spark.createDataFrame([], spark.table(table).select(*others).schema)
-    view = new_name("no_rows")
-    empty.createOrReplaceTempView(view)
-    try:
-        for i in range((b - a).days + 1):
-            d = a + dt.timedelta(days=i)
-            if d not in present:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = DATE '{d.isoformat()}') "
-                    f"SELECT {', '.join(f'`{c}`' for c in others)} FROM {view}"
-                )
-    finally:
-        spark.catalog.dropTempView(view)
-    return spark.table(table)
+def replace_days(
+    df: DataFrame, table: str, first: str | dt.date, last: str | dt.date, day_column: str = "trip_date"
+) -> DataFrame:
+    """Replace every day of an inclusive range; days without rows are cleared."""
+    first, last = as_date(first).isoformat(), as_date(last).isoformat()
+    replace_partitions(df, table, [day_column], lambda key: key[0] is not None and first <= key[0] <= last)
+    return _spark(df).table(table)
 
 
 def replace_partitioned(df: DataFrame, table: str, day_column: str = "trip_date") -> DataFrame:
     """Replace all of a day-partitioned table with ``df``: only the new days remain."""
-    spark = _spark(df)
-    staged = stage(df)
-    if table_exists(spark, table):
-        rows = _by_name(staged, spark.table(table).columns)
-        with _static_overwrite(spark):
-            _by_partition(rows, [day_column]).write.insertInto(table, overwrite=True)
-    else:
-        _by_partition(staged, [day_column]).write.partitionBy(day_column).mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    return write_truncate(df, table, [day_column])

@@ -62,7 +62,7 @@ def test_bad_lines_fail_the_load_and_keep_the_target(spark, db):
     header = ",".join(TRIP_COLUMNS)
     _write(bad_root, "a/trips-1.csv", "\n".join([header, good, _trip_line("2", "1.5"), "x,y"]) + "\n")
     with pytest.raises(landing.TooManyBadLines):
-        landing.load_csv(spark, bad_root, f"{db}.trips")
+        landing.load_csv(spark, bad_root, f"{db}.trips", max_bad_lines=0)
     assert [r.trip_id for r in spark.table(f"{db}.trips").collect()] == ["1"]
     res = landing.load_csv(spark, bad_root, f"{db}.trips", max_bad_lines=3)
     assert res.rows == 1 and res.bad_lines == 3
@@ -112,7 +112,7 @@ def test_ndjson_types_by_name(spark, db):
     ]
     _write(root, "j/trips-1.json", "\n".join(lines) + "\n")
     with pytest.raises(landing.TooManyBadLines):
-        landing.load_ndjson(spark, root, f"{db}.trips_json")
+        landing.load_ndjson(spark, root, f"{db}.trips_json", max_bad_lines=0)
     res = landing.load_ndjson(spark, root, f"{db}.trips_json", max_bad_lines=3)
     got = {r.trip_id: r for r in res.good.collect()}
     assert set(got) == {"1", "2"} and got["2"].member_gender == "Franç"
@@ -160,8 +160,8 @@ def test_station_export_round_trip(spark):
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     # A cut record, made up for the test.
     _write(out, "cut.csv", "4,B\n")
-    with pytest.raises(landing.TooManyBadLines):
-        landing.read_csv_export(spark, out, STATION_SCHEMA)
+    with pytest.raises(Exception, match="does not match the schema"):
+        landing.read_csv_export(spark, out, STATION_SCHEMA).collect()
 
 
 def test_line_numbers_with_packed_small_files_and_split_large_file(spark):

@@ -136,15 +136,71 @@ def test_truncate_switches_to_a_new_version_and_keeps_the_old(spark, db):
     assert rows(spark.table(target)) == [(D2, "b", 2)]
 
 
-def test_truncate_refuses_other_columns_or_types(spark, db):
+def test_truncate_replaces_columns_and_types(spark, db):
     target = f"{db}.t"
     tables.write_truncate(spark.createDataFrame([(D1, "a", 1)], SCHEMA), target)
-    for schema, row in ((SCHEMA + ", extra int", (D1, "b", 2, 3)), ("trip_date date, k string, v int", (D1, "b", 2))):
-        with pytest.raises(tables.WriteRefused):
-            tables.write_truncate(spark.createDataFrame([row], schema), target)
+    grown = spark.table(target).select("k", F.col("v").cast("string").alias("v"), "trip_date", F.lit(7).alias("extra"))
+    failing = grown.withColumn("v", F.raise_error(F.lit("broken")).cast("string"))
+    with pytest.raises(Exception, match="broken"):
+        tables.write_truncate(failing, target)
+    assert rows(spark.table(target)) == [(D1, "a", 1)]
+    out = tables.write_truncate(grown, target)
+    assert out.dtypes == [("k", "string"), ("v", "string"), ("trip_date", "date"), ("extra", "int")]
+    assert [tuple(row) for row in out.collect()] == [("a", "1", D1, 7)]
+    assert [tuple(row) for row in tables.write_truncate(out.select("k"), target).collect()] == [("a",)]
+    assert [row.tableName for row in spark.sql(f"SHOW TABLES IN {db}").collect()] == ["t"]
+
+
+def test_a_failing_or_killed_switch_keeps_the_old_table(spark, db, monkeypatch):
+    target = f"{db}.t"
+    tables.write_truncate(spark.createDataFrame([(D1, "a", 1)], SCHEMA), target)
+    monkeypatch.setattr(tables, "write_append", lambda *args: None)  # so the successor does not exist
+    with pytest.raises(Exception, match="(?i)not.found|cannot be found"):
+        tables.write_truncate(spark.createDataFrame([("b",)], "k string"), target)
+    assert rows(spark.table(target)) == [(D1, "a", 1)]
+    spark.sql(f"ALTER TABLE {target} RENAME TO {tables._before(target)}")
+    monkeypatch.undo()
+    failing = spark.range(1).select(F.raise_error(F.lit("broken")).alias("k"))
+    with pytest.raises(Exception, match="broken"):
+        tables.write_truncate(failing, target)
     assert rows(spark.table(target)) == [(D1, "a", 1)]
 
 
+def test_truncate_keeps_partitions_and_the_files_of_managed_tables(spark, db):
+    target = f"{db}.t"
+    spark.createDataFrame([(D1, "a", 1)], SCHEMA).write.partitionBy("trip_date").saveAsTable(target)
+    tables.write_truncate(spark.createDataFrame([(D2, "b")], "trip_date date, k string"), target)
+    assert [row.partition for row in spark.sql(f"SHOW PARTITIONS {target}").collect()] == [f"trip_date={D2}"]
+    kept = [row.tableName for row in spark.sql(f"SHOW TABLES IN {db}").collect() if row.tableName != "t"]
+    assert len(kept) == 1 and kept[0].startswith("t__v")
+
+
+def test_a_range_that_fails_part_way_has_old_or_new_days_and_can_be_rerun(spark, db, monkeypatch):
+    target = f"{db}.t"
+    tables.replace_days(spark.createDataFrame([(D1, "old", 1), (D2, "old", 2), (D3, "old", 3)], SCHEMA), target, D1, D3)
+    new = spark.createDataFrame([(D1, "new", 1), (D1, "new", 2), (D2, "new", 2)], SCHEMA)
+    run, changed = type(spark).sql, []
+
+    def sql(session, query, *args, **kwargs):
+        if " SET LOCATION" in query:
+            changed.append(query)
+            if len(changed) == 2:
+                raise RuntimeError("lost the catalog")
+        return run(session, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", sql)
+    with pytest.raises(RuntimeError):
+        tables.replace_days(new, target, D1, D3)
+    monkeypatch.undo()
+    spark.catalog.refreshTable(target)
+    old = {D1: ["old"], D2: ["old"], D3: ["old"]}
+    whole = {D1: ["new", "new"], D2: ["new"], D3: []}
+    state = {day: [k for d, k, _ in rows(spark.table(target)) if d == day] for day in old}
+    assert all(state[day] in (old[day], whole[day]) for day in old) and state not in (old, whole)
+    tables.replace_days(new, target, D1, D3)
+    assert rows(spark.table(target)) == [(D1, "new", 1), (D1, "new", 2), (D2, "new", 2)]
+
+
 def test_replaced_table_can_be_dropped_and_written_again(spark, db):
     target = f"{db}.t"
     for value in (1, 2):
