@@ -10,14 +10,13 @@ Windows of the plain words are joined too, which finds copies in any case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.llm.common import join_on_row_key, read_table, row_key, split_words, stored, with_windows
+from spokeflow.llm.common import join_on_row_key, read_table, row_key, split_words, stored
 
-# Window lengths.  An item gets the longest one of which it still holds three side by
-# side, so that one changed word leaves enough windows.
-WINDOWS = (8, 5, 4)
+# Words in a window.  Items with fewer words are searched for by all their words at once.
+WINDOW = 4
 MIN_WORDS = 8
 MIN_LITERALS = 0.5
 MIN_COVERAGE = 0.5
@@ -32,16 +31,17 @@ UNITS = "mm|cm|km|m|mg|kg|g|ml|l|ms|s|min|h|hours|minutes|seconds|days|years|mil
 
 
 def _templates(df: DataFrame) -> DataFrame:
-    """Add ``tokens``, ``template`` and ``plain`` to texts.
+    """Add ``tokens``, ``template``, ``plain`` and ``slotted`` to texts.
 
     Tokens are lower-cased words, and numbers, names and units carry a mark in
     front.  A capital in mid-sentence makes a name, and a word that starts a
     sentence is one when the text has it as a name elsewhere.  ``template`` has
     each slot reduced to its mark; ``plain`` has the words without marks.
+    Both are the tokens themselves where a text is not ``slotted``.
     """
     rest = lambda token: F.substring(token, 2, 2**31 - 1)
     marked_by = lambda mark: F.transform(F.filter("tokens", lambda t: F.startswith(t, F.lit(mark))), rest)
-    has_names = F.contains(F.col("marked"), F.lit(NAME))
+    has = lambda mark: F.contains(F.col("marked"), F.lit(mark))
     starts = F.regexp_replace("marked", rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{NAME}])", START)
     points = F.regexp_replace("marked", r"(?<=\d)[.,](?=\d)", POINT)
     numbers = F.regexp_replace(points, r"\b(?=\d)", NUMBER)
@@ -53,51 +53,75 @@ def _templates(df: DataFrame) -> DataFrame:
         .when(F.array_contains("known", rest(t)), F.concat(F.lit(NAME), rest(t)))
         .otherwise(rest(t)),
     )
+    template = F.transform("tokens", lambda t: F.when(t < FIRST_MARK, t).otherwise(F.substring(t, 1, 1)))
+    plain = F.transform("tokens", lambda t: F.when(t < FIRST_MARK, t).otherwise(F.translate(t, NAME + NUMBER + UNIT, "")))
     return (
         df.withColumn("marked", F.regexp_replace("text", r"(?<=[\p{Ll},;]\s)(?=\p{Lu}\p{Ll})", NAME))
-        .withColumn("named", has_names)
+        .withColumn("named", has(NAME))
         .withColumn("marked", F.lower(F.when(F.col("named"), starts).otherwise(F.col("marked"))))
         .withColumn("marked", F.when(F.col("text").rlike(r"\d"), units).otherwise(F.col("marked")))
+        .withColumn("slotted", has(NAME) | has(NUMBER))
         .withColumn("tokens", split_words(F.col("marked"), r"[\s\p{Punct}]"))
         .withColumn("known", F.when(F.col("named"), known))
         .withColumn("tokens", F.when(F.col("named"), resolved).otherwise(F.col("tokens")))
-        .withColumn("template", F.transform("tokens", lambda t: F.when(t < FIRST_MARK, t).otherwise(F.substring(t, 1, 1))))
-        .withColumn("plain", F.transform("tokens", lambda t: F.when(t < FIRST_MARK, t).otherwise(F.translate(t, NAME + NUMBER + UNIT, ""))))
+        .withColumn("template", F.when(F.col("slotted"), template).otherwise(F.col("tokens")))
+        .withColumn("plain", F.when(F.col("slotted"), plain).otherwise(F.col("tokens")))
         .drop("marked", "named", "known")
     )
 
 
+def _with_hashes(df: DataFrame, words: str, column: str, sizes: list[int], where: Column) -> DataFrame:
+    """Add ``column_N``, the hash of each run of N words in order, for each size N.
+
+    Longer runs are built from shorter ones, which all sizes share.  An array that is
+    too short gives no run.  Rows outside ``where`` get NULL.
+    """
+    df = df.withColumn(f"{column}_1", F.when(where, F.transform(words, lambda word: F.xxhash64(word))))
+    for size in range(2, max(sizes) + 1):
+        if size not in sizes and size != 2:
+            continue
+        left, right = (2, size - 2) if size > 3 else (size - 1, 1)
+        after = F.slice(f"{column}_{right}", left + 1, F.greatest(F.size(f"{column}_{right}"), F.lit(1)))
+        runs = F.zip_with(F.slice(f"{column}_{left}", 1, F.greatest(F.size(after), F.lit(0))), after, lambda a, b: F.xxhash64(a, b))
+        df = df.withColumn(f"{column}_{size}", runs)
+    return df
+
+
 def _covered(places: Column, size: Column) -> Column:
     """Number of words in the windows that start at the given places."""
     return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + size - 1)))))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of benchmark items: (item, item_id, item_tokens, item_template, exact, size, words, at, hash).
+    """Windows of benchmark items: (item, item_id, item_words, exact, size, words, at, hash, own, names).
 
     ``exact`` tells windows of plain words from template windows.  ``item``
     identifies an item by id and text, and ``words`` counts its words that lie in
-    such windows.  Template windows that are short or mostly slots are too common
-    to be searched for, so very short items and plain sums are found by their
-    exact words only.  An item of one word is found wherever that word stands.
+    such windows.  ``own`` holds the hashes of a window's words and ``names`` the
+    places of names among them.  Template windows that are mostly slots are too common
+    to be searched for, so very short items and plain sums are found by their exact
+    words only.  An item of one word is found wherever that word stands.
     """
     items = _templates(benchmark.where("text is not null").select("item_id", "text").distinct())
+    sizes = list(range(1, WINDOW + 1))
+    always = F.lit(True)
+    items = _with_hashes(_with_hashes(items, "template", "template", sizes, always), "plain", "plain", sizes, always)
     length = F.size("tokens")
-    size = F.coalesce(*[F.when(length >= 3 * size - 1, size) for size in WINDOWS], F.least(length, F.lit(WINDOWS[-1])))
-    items = items.withColumn("size", size).where(length > 0)
-    sizes = sorted({*WINDOWS, *range(1, WINDOWS[-1])})
-    for size in sizes:
-        items = with_windows(with_windows(items, "template", size, f"template_{size}"), "plain", size, f"plain_{size}")
+    items = items.withColumn("size", F.least(length, F.lit(WINDOW))).where(length > 0)
     hashes = lambda words: F.coalesce(*[F.when(F.col("size") == size, F.col(f"{words}_{size}")) for size in sizes])
     kinds = F.array(
         F.struct(F.lit(False).alias("exact"), hashes("template").alias("hashes")),
         F.struct(F.lit(True).alias("exact"), hashes("plain").alias("hashes")),
     )
-    literals = lambda at: F.size(F.filter(F.slice("template", at + 1, F.col("size")), lambda t: t < FIRST_MARK))
+    part = lambda column, at: F.slice(column, at + 1, F.col("size"))
+    literals = lambda at: F.size(F.filter(part("template", at), lambda t: t < FIRST_MARK))
+    names = lambda at: F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda n: F.get("template", at + n) == NAME)
     windows = F.filter(
-        F.transform("kind.hashes", lambda hash, at: F.struct(at.alias("at"), hash.alias("hash"))),
-        lambda window: F.col("kind.exact")
-        | ((F.col("size") >= WINDOWS[-1]) & (literals(window["at"]) >= F.col("size") * MIN_LITERALS)),
+        F.transform(
+            "kind.hashes",
+            lambda hash, at: F.struct(at.alias("at"), hash.alias("hash"), part("plain_1", at).alias("own"), names(at).alias("names")),
+        ),
+        lambda window: F.col("kind.exact") | ((F.col("size") == WINDOW) & (literals(window["at"]) >= WINDOW * MIN_LITERALS)),
     )
     return (
         items.withColumn("kind", F.explode(kinds))
@@ -105,29 +129,32 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         .withColumn("words", _covered(F.col("windows.at"), F.col("size")))
         .where(F.col("kind.exact") | (F.col("words") >= F.least(length, F.lit(MIN_WORDS))))
         .select(
-            F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("tokens").alias("item_tokens"),
-            F.col("template").alias("item_template"), "kind.exact", "size", "words", F.explode("windows").alias("window"),
+            F.xxhash64("item_id", "text").alias("item"), "item_id", length.alias("item_words"), "kind.exact", "size", "words", F.inline("windows")
         )
-        .select("*", "window.at", "window.hash")
-        .drop("window")
     )
 
 
-def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """Hashes of all windows of documents with templates: (key, place, hash).
+def _document_windows(docs: DataFrame, short: list[int]) -> DataFrame:
+    """Windows of documents with templates: (key, place, hash, own).
 
-    The plain words of a text without slots equal its template and are not hashed again.
+    ``own`` has the hashes of a template window's words, so that slots can be compared
+    without reading the text again.  Plain windows that equal the template's are not
+    repeated.  ``short`` names further window lengths, for very short items.
     """
-    slots = F.exists("template", lambda word: word >= FIRST_MARK)
-    docs = docs.withColumn("plain", F.when(slots, F.col("plain")).otherwise(F.array().cast("array<string>")))
-    for size in sizes:
-        docs = with_windows(with_windows(docs, "template", size, f"template_{size}"), "plain", size, f"plain_{size}")
-    kinds = F.array(*[F.col(f"{words}_{size}") for size in sizes for words in ("template", "plain")])
-    return docs.select("key", F.explode_outer(kinds).alias("hashes")).select("key", F.posexplode_outer("hashes").alias("place", "hash"))
+    docs = _with_hashes(docs, "plain", "plain", [*short, WINDOW], F.lit(True))
+    docs = _with_hashes(docs, "template", "template", [WINDOW], F.col("slotted"))
+    nothing = F.lit(None).cast("array<bigint>")
+    window = lambda place, hash, own: F.struct(place.alias("place"), hash.alias("hash"), own.alias("own"))
+    plain = lambda size: F.transform(f"plain_{size}", lambda hash, place: window(place, hash, nothing))
+    slots = F.transform(f"template_{WINDOW}", lambda hash, place: window(place, hash, F.slice("plain_1", place + 1, WINDOW)))
+    changed = F.filter(plain(WINDOW), lambda found: found["hash"] != F.get(f"template_{WINDOW}", found["place"]))
+    windows = F.when(F.col("slotted"), F.concat(slots, changed)).otherwise(plain(WINDOW))
+    windows = F.concat(windows, *map(plain, short)) if short else windows
+    return docs.select("key", F.explode_outer(windows).alias("window")).select("key", "window.*")
 
 
 def _aligned(hits: DataFrame) -> DataFrame:
-    """Places where enough of an item's words are found in order: (key, item, exact, size, coverage, found).
+    """Places where enough of an item's words are found in order, with the hits there.
 
     Diagonals are dealt to two sets of bands that overlap by half, so near
     diagonals always share a band, and a band never spans more than one copy.
@@ -136,85 +163,71 @@ def _aligned(hits: DataFrame) -> DataFrame:
     width = F.greatest(F.lit(MIN_BAND), F.floor(F.col("words") / 4))
     bands = F.array(2 * F.floor(start / width), 2 * F.floor(start / width + 0.5) + 1)
     needed = F.greatest(F.least("words", F.lit(MIN_WORDS)), (F.col("words") + F.col("size") - 1) * MIN_COVERAGE)
+    pairs = F.transform("names", lambda n: F.struct(F.get("item_own", n).alias("item"), F.get("own", n).alias("own")))
+    same = F.coalesce(F.col("own") == F.col("item_own"), F.lit(True))
+    hit = F.struct(start.alias("start"), "at", pairs.alias("names"), same.alias("same"))
     return (
-        hits.select("key", "item", "exact", "size", "words", F.struct(start.alias("start"), "at").alias("hit"), F.explode(bands).alias("band"))
+        hits.select("key", "item", "exact", "size", "words", hit.alias("hit"), F.explode(bands).alias("band"))
         .groupBy("key", "item", "exact", "size", "words", "band")
         .agg(F.collect_set("hit").alias("found"))
         .where(F.size("found") * F.col("size") >= needed)
         .withColumn("covered", _covered(F.col("found.at"), F.col("size")))
         .where(F.col("covered") >= needed)
-        .select("key", "item", "exact", "size", (F.col("covered") / F.col("words")).alias("coverage"), "found")
+        .select("key", "item", "exact", "band", (F.col("covered") / F.col("words")).alias("coverage"), "found")
     )
 
 
-def _slot_values(aligned: DataFrame) -> DataFrame:
-    """Add ``slots``: the item's slots in matching windows as distinct (item, own) values.
+def _checked(aligned: DataFrame) -> DataFrame:
+    """Aligned places whose names map one to one, up to a few conflicts: (key, item, coverage, verbatim).
 
-    Where several diagonals match, the one with the most windows gives the value.
+    Where several diagonals hold an item's window, the one with the most windows counts.
     """
-    count = lambda start: F.size(F.filter("found", lambda hit: hit["start"] == start))
-    ranked = F.array_sort(
-        F.transform(F.array_distinct("found.start"), lambda start: F.struct((-count(start)).alias("rank"), start.alias("start")))
-    )
-    part = lambda words, at: F.slice(words, F.greatest(at, F.lit(0)) + 1, F.col("size"))
-    same = lambda start: lambda at: (at + start >= 0) & (part("item_template", at) == part("template", at + start))
-    inside = lambda start: F.flatten(
-        F.transform(
-            F.filter(F.sequence(F.lit(0), F.size("item_template") - F.col("size")), same(start)),
-            lambda at: F.sequence(at, at + F.col("size") - 1),
-        )
+    place = ["key", "item", "exact", "band", "coverage"]
+    hits = aligned.select(*place, F.inline("found"))
+    rank = F.struct(F.count("*").over(Window.partitionBy(*place, "start")), -F.col("start"))
+    best = hits.withColumn("rank", rank).groupBy(*place, "at").agg(F.max_by(F.struct("names", "same"), "rank").alias("hit"))
+    judged = best.groupBy(*place).agg(
+        F.array_distinct(F.flatten(F.collect_list("hit.names"))).alias("names"), F.bool_and("hit.same").alias("same")
     )
-    lines = F.transform("ranked", lambda line: F.struct(line["start"].alias("start"), F.array_distinct(inside(line["start"])).alias("inside")))
-    places = F.filter(F.sequence(F.lit(0), F.size("item_tokens") - 1), lambda at: F.get("item_tokens", at) >= FIRST_MARK)
-    line = lambda at: F.get(F.filter("lines", lambda line: F.array_contains(line["inside"], at)), F.lit(0))
-    pairs = F.transform(
-        places, lambda at: F.struct(F.get("item_tokens", at).alias("item"), F.get("tokens", at + line(at)["start"]).alias("own"))
+    values = lambda side: F.size(F.array_distinct(F.col(f"names.{side}")))
+    conflicts = F.size("names") - F.least(values("own"), values("item"))
+    verbatim = F.when(F.col("exact"), F.col("coverage") == 1).otherwise(F.col("same"))
+    return judged.where(F.col("exact") | (conflicts <= F.size("names") * MAX_NAME_CONFLICTS)).select(
+        "key", "item", "coverage", verbatim.alias("verbatim")
     )
-    return (
-        aligned.withColumn("ranked", ranked)
-        .withColumn("lines", lines)
-        .withColumn("slots", F.array_distinct(F.filter(pairs, lambda pair: pair["own"].isNotNull())))
-    )
-
-
-def _consistent() -> Column:
-    """Whether the names of item and document map one to one, up to a few conflicts."""
-    names = F.filter("slots", lambda pair: F.startswith(pair["item"], F.lit(NAME)))
-    values = lambda side: F.size(F.array_distinct(F.transform(names, lambda pair: pair[side])))
-    return F.size(names) - F.least(values("own"), values("item")) <= F.size(names) * MAX_NAME_CONFLICTS
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold benchmark items: (key, doc_id, item_id, coverage, verbatim).
+    """Documents that hold benchmark items: (key, doc_id, item_id, item_words, coverage, verbatim).
 
     ``coverage`` is the share of the item's words found in order and ``verbatim``
-    tells whether all slot values there are the item's own.  Repeated rows share
-    one result; NULL and empty texts hold nothing; an empty benchmark finds
-    nothing.
+    tells whether all numbers, names and units there are the item's own.  Repeated
+    rows share one result; NULL and empty texts hold nothing; an empty benchmark finds
+    nothing.  Texts of any length are searched whole, and of several places that hold
+    an item the best counts.
     """
     probes = stored(benchmark_windows(benchmark), "benchmark-windows")
-    sizes = [row[0] for row in probes.select("size").distinct().collect()]
-    keyed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
-    windows = _document_windows(_templates(keyed), sizes or [WINDOWS[0]])
-    aligned = stored(_aligned(windows.join(probes.select("item", "exact", "size", "words", "at", "hash"), "hash")), "benchmark-hits")
-
-    suspects = _templates(keyed.join(aligned.select("key").distinct(), "key").dropDuplicates(["key"]))
-    texts = probes.select("item", "item_id", "item_tokens", "item_template").distinct()
-    checked = aligned.join(suspects.select("key", "doc_id", "tokens", "template"), "key").join(texts, "item")
+    sizes = {row[0] for row in probes.select("size").distinct().collect()}
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
+    windows = _document_windows(_templates(keyed), sorted(sizes - {WINDOW}))
+    items = probes.select("item", "exact", "size", "words", "at", "hash", F.col("own").alias("item_own"), "names")
+    aligned = stored(_aligned(windows.join(items, "hash")), "benchmark-hits")
     return (
-        _slot_values(checked)
-        .where(F.col("exact") | _consistent())
-        .groupBy("key", "doc_id", "item_id")
-        .agg(
-            F.max("coverage").alias("coverage"),
-            F.max(F.forall("slots", lambda pair: pair["own"] == pair["item"])).alias("verbatim"),
-        )
+        _checked(aligned)
+        .join(probes.select("item", "item_id", "item_words").distinct(), "item")
+        .groupBy("key", F.col("key.id").alias("doc_id"), "item_id", "item_words")
+        .agg(F.max("coverage").alias("coverage"), F.max("verbatim").alias("verbatim"))
     )
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark item, with all their columns."""
-    leaks = stored(find_leaks(docs, benchmark).select("key").distinct(), "leaked-documents")
+    """The documents without any benchmark item, with all their columns.
+
+    Items shorter than a window are common phrases, so they remove no document.
+    NULL and empty texts stay, and an empty table gives an empty result.
+    """
+    long = F.col("item_words") >= WINDOW
+    leaks = stored(find_leaks(docs, benchmark).where(long).select("key").distinct(), "leaked-documents")
     return join_on_row_key(docs, leaks, "left_anti")
 
 
