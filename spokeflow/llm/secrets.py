@@ -41,7 +41,11 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # To the end line, or to the end of the key's own lines where that is missing.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\\,:\s-]*?-----END [A-Z ]*PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*)",
+    ),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
@@ -101,13 +105,13 @@ def _matches(text: Column, number: int, rule: Rule) -> Column:
     return F.aggregate(parts, start, advance, lambda state: state["spans"])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add ``secret_spans``, an array of (start, rule, end) sorted by start, then rule.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "secret_spans") -> DataFrame:
+    """Add ``column``, an array of (start, rule, end) sorted by start, then rule.
 
     Positions count code points and ends are exclusive.  A NULL or empty text
     has no spans; repeated rows are each scanned; NULL ids and ids used by
-    several texts are kept apart by the text's hash.  A column that is already
-    named ``secret_spans`` is replaced.
+    several texts are kept apart by the text's hash.  A column that already has the
+    name is replaced.
     """
     found = stored(candidates(postings(docs, _trigrams(rules)), rules), "secret-candidates")
     rules_passed = new_name("rules")
@@ -119,7 +123,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         if trigram_query(rule.pattern):
             check = F.array_contains(rules_passed, number) & check
         spans.append(F.when(check, _matches(text, number, rule)).otherwise(none))
-    return marked.withColumn("secret_spans", F.array_sort(F.concat(*spans))).drop(rules_passed)
+    return marked.withColumn(column, F.array_sort(F.concat(*spans))).drop(rules_passed)
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
@@ -144,8 +148,9 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str =
     def finish(state: Column) -> Column:
         return F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
 
-    found = find_secrets(docs, rules)
-    masked = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, advance, finish)).otherwise(text)
+    spans = new_name("spans")
+    found = find_secrets(docs, rules, spans)
+    masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, advance, finish)).otherwise(text)
     return found.withColumn("text", masked).select(*docs.columns)
 
 

@@ -21,6 +21,8 @@ RULES = (
     ("allow", "org", "/fr/"),
 )
 MAX_BAD_RATE = 0.5
+# Labels below a country's domain under which names are registered, as in co.uk.
+REGISTRY_LABELS = ("ac", "co", "com", "edu", "gob", "gov", "govt", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 
 
 def url_host(url: Column) -> Column:
@@ -31,6 +33,18 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def site_levels(host: Column) -> dict[str, Column]:
+    """The host without user name and port, its registered domain and its suffix.
+
+    An IP address has no parent and stands for all three.
+    """
+    site = F.regexp_replace(host, r"^.*@|(?::\d*|\.)$", "")
+    address = site.rlike(r"^(?:\d{1,3}(?:\.\d{1,3}){3}|\[.*)$")
+    registry = site.rlike(rf"(?:^|\.)(?:{'|'.join(REGISTRY_LABELS)})\.[a-z][a-z]$")
+    last = lambda labels: F.when(address, site).when(registry, F.substring_index(site, ".", -labels - 1)).otherwise(F.substring_index(site, ".", -labels))
+    return {"host": site, "domain": last(2), "suffix": last(1)}
+
+
 def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     """The longest rule that covers a URL, as a struct (rule, verdict), or NULL."""
     longest = sorted(rules, key=lambda r: (-len(r[1] + r[2]), r))
@@ -49,17 +63,14 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior bad rates from outcomes (host, bad): (level, site, bad_rate, bad_rate_low).
 
     A site is a host, a registered domain or a suffix, as ``level`` tells.
-    ``bad`` is 0 or 1.  The registered domain is taken as the last two labels of
-    the host and the suffix as the last one.  Rows without a host or an outcome
-    are ignored.
+    ``bad`` is 0 or 1.  Rows without a host or an outcome are ignored.
     """
-    label = F.col("host")
+    levels = site_levels(F.col("host"))
     hosts = stored(
         outcomes.where("host <> '' and bad is not null")
-        .groupBy("host")
-        .agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-        .withColumn("domain", F.substring_index(label, ".", -2))
-        .withColumn("suffix", F.substring_index(label, ".", -1)),
+        .select("bad", *[site.alias(level) for level, site in levels.items()])
+        .groupBy(*levels)
+        .agg(F.count("*").alias("n"), F.sum("bad").alias("bad")),
         "host-reputation",
     )
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -93,7 +104,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES) -> DataFrame:
     located = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     matched = matching_rule(F.col("host"), F.col("path"), rules)
     reputation = stored(host_reputation(outcomes), "host-reputation")
-    sites = {"host": F.col("host"), "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
+    sites = site_levels(F.col("host"))
     for level, site in sites.items():
         known = reputation.where(F.col("level") == level).select(
             F.col("site").alias(f"{level}_site"), F.struct("bad_rate", "bad_rate_low").alias(f"{level}_record")

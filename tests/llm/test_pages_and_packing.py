@@ -99,3 +99,13 @@ def test_pieces_hold_the_tokenizers_ids(spark):
             end += row.length
         assert end <= packing.CAPACITY
     assert packing.pack(docs.limit(0), path).count() == 0
+
+
+def test_reputation_follows_registered_domains(spark):
+    bad = [("spam.co.uk", 1)] * 30 + [("fine.co.uk", 0)] * 30 + [("10.0.0.1", 1)] * 30 + [("good.org", 0)] * 200
+    hosts = ["honest.co.uk", "spam.co.uk:8080", "user@www.spam.co.uk", "10.0.0.1:80", "10.0.0.2", "[::1]:80", "new.good.org"]
+    pages = spark.createDataFrame([(n, f"http://{host}/") for n, host in enumerate(hosts)], "page_id long, url string")
+    outcomes = spark.createDataFrame(bad, "host string, bad int")
+    rows = url_reputation.judge_urls(pages, outcomes, rules=(("allow", "rule.example", "/"),)).collect()
+    assert {row.host for row in rows if row.verdict == "block"} == {"spam.co.uk:8080", "user@www.spam.co.uk", "10.0.0.1:80"}
+    assert url_reputation.judge_urls(pages.limit(0), outcomes.limit(0)).collect() == []
