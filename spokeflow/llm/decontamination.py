@@ -47,12 +47,14 @@ def _templates(df: DataFrame) -> DataFrame:
     numbers = F.regexp_replace(points, r"\b(?=\d)", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<=\d)(\s?)(?=(?:{UNITS})\b)", f"$1{UNIT}")
     known = F.array_intersect(marked_by(START), marked_by(NAME))
-    resolved = F.transform(
+    resolve = lambda names: F.transform(
         "tokens",
         lambda t: F.when(~F.startswith(t, F.lit(START)), t)
-        .when(F.array_contains("known", rest(t)), F.concat(F.lit(NAME), rest(t)))
+        .when(F.array_contains(names, rest(t)), F.concat(F.lit(NAME), rest(t)))
         .otherwise(rest(t)),
     )
+    # As a lambda's argument the names are found once, not again for each token.
+    resolved = F.get(F.transform(F.array(known), resolve), F.lit(0))
     template = F.transform("tokens", lambda t: F.when(t < FIRST_MARK, t).otherwise(F.substring(t, 1, 1)))
     plain = F.transform("tokens", lambda t: F.when(t < FIRST_MARK, t).otherwise(F.translate(t, NAME + NUMBER + UNIT, "")))
     return (
@@ -62,11 +64,10 @@ def _templates(df: DataFrame) -> DataFrame:
         .withColumn("marked", F.when(F.col("text").rlike(r"\d"), units).otherwise(F.col("marked")))
         .withColumn("slotted", has(NAME) | has(NUMBER))
         .withColumn("tokens", split_words(F.col("marked"), r"[\s\p{Punct}]"))
-        .withColumn("known", F.when(F.col("named"), known))
         .withColumn("tokens", F.when(F.col("named"), resolved).otherwise(F.col("tokens")))
         .withColumn("template", F.when(F.col("slotted"), template).otherwise(F.col("tokens")))
         .withColumn("plain", F.when(F.col("slotted"), plain).otherwise(F.col("tokens")))
-        .drop("marked", "named", "known")
+        .drop("marked", "named")
     )
 
 
