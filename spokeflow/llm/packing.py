@@ -23,14 +23,18 @@ from tokenizers import Tokenizer
 
 from spokeflow.llm.common import numbered, read_table, stored
 from spokeflow.llm.cutting_stock import cut_patterns
+from spokeflow.session import session_settings
 
 CAPACITY = 4096
 # Length classes are this many tokens wide, which bounds the linear program.
 CLASS_WIDTH = 16
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Words a worker remembers, at about 200 bytes each.
 CACHED_WORDS = 500_000
 CACHED_PARTS = 50_000
+# Documents handed to a worker at once.
+BATCH_DOCUMENTS = 1000
 
 WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 # Composed Latin letters, digits and punctuation, whose lower case needs no context.
@@ -49,7 +53,7 @@ def _byte_letters() -> dict[int, str]:
     return {code: "".join([letters[byte] for byte in chr(code).encode()]) for code in range(256)}
 
 
-def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+def word_encoder(tokenizer: Tokenizer, cached_words: int = CACHED_WORDS) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids as little-endian unsigned 32-bit integers.
 
     For vocabularies that lower-case, drop white space and never join words
@@ -71,7 +75,7 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
         return part_ids(word) if word.isalpha() else b"".join(map(part_ids, PART.findall(word)))
 
     def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > CACHED_WORDS:
+        if len(known) > cached_words:
             known.clear()
         words = [WORD.findall(text) for text in texts]
         other = []
@@ -87,7 +91,9 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_ids: bool = False, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """Pieces of every document's ids, each followed by the end id, with a checksum of their ids."""
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
@@ -95,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = word_encoder(Tokenizer.from_str(vocabulary))
+        encode = word_encoder(Tokenizer.from_str(vocabulary), cached_words)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
@@ -112,16 +118,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECE + (", ids array<int>" if keep_ids else ""))
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_ids: bool = False, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """Place every piece in a sequence: token_pieces columns, sequence_id, offset.
 
     A NULL or empty text is one end id.  Repeated rows are packed each; an empty
     table gives an empty result.  ``offset`` runs without gaps from 0, and with
-    ``keep_ids`` the token ids come along.
+    ``keep_ids`` the token ids come along.  Fewer ``cached_words`` take less memory
+    and more time.
     """
-    pieces = stored(
-        token_pieces(docs, tokenizer_file, capacity, keep_ids).withColumn("piece", F.monotonically_increasing_id()), "pieces"
-    )
+    cut = token_pieces(docs, tokenizer_file, capacity, keep_ids, cached_words)
+    with session_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_DOCUMENTS)}):
+        pieces = stored(cut.withColumn("piece", F.monotonically_increasing_id()), "pieces")
     narrow = pieces.drop("ids").withColumn("size", F.ceil(F.col("length") / CLASS_WIDTH).cast("int"))
     histogram = {row.size: row.n for row in narrow.groupBy(F.col("size")).agg(F.count("*").alias("n")).collect()}
     sizes = np.array(sorted(histogram), dtype=np.int64)
