@@ -42,8 +42,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces, with token ids, in sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), keep_ids=True)
+    """Tokenise the documents and place their pieces, with token ids, in sequences.
+
+    Executors still hold memory from the stages before, so workers remember fewer words.
+    """
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), keep_ids=True, cached_words=100_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
