@@ -165,8 +165,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets of every document: counts per base kind, a digest of the base spans, all spans."""
     found = find_secrets(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     spans = F.col("secret_spans")
+    kinds = spans["rule"]
     counts = [
-        F.size(F.filter(spans, lambda s, n=number: s["rule"] == n)).cast("long").alias(f"n_{rule.kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, number))).cast("long").alias(f"n_{rule.kind}")
         for number, rule in enumerate(BASE_RULES)
     ]
     base = F.filter(spans, lambda s: s["rule"] < len(BASE_RULES))
