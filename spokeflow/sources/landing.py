@@ -9,6 +9,7 @@ the bad-line limit has been checked.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -274,19 +275,35 @@ def declare_external_table(
     sep: str = ";",
     header_lines: int = 1,
 ) -> DataFrame:
-    """Drop and declare a text-column table over delimited files left in place.
+    """Drop and declare a view with text columns over delimited files left in place.
 
-    Values are split on ``sep`` with no quoting; each file's first line is
-    skipped when ``header_lines`` is 1; missing and empty fields are NULL and
-    extra ones ignored.  Blank lines are skipped.  Dropping the table never deletes its files.
+    Every line is a row, blank ones included, except each file's first line when
+    ``header_lines`` is 1.  Values are split on ``sep`` with no quoting; missing fields
+    are NULL, empty ones are '', and extra ones are ignored.  The view reads
+    ``<table>__lines``, an external table of the raw lines; dropping either keeps the files.
+
+    A header is left out by its text: of the lines that repeat it, any one may go.
     """
     if header_lines not in (0, 1):
         raise ValueError("only zero or one header line per file is supported")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    cols = ", ".join(f"`{c}` STRING" for c in columns)
-    spark.sql(
-        f"CREATE TABLE {table} ({cols}) USING csv "
-        f"OPTIONS (sep '{sep}', header '{str(bool(header_lines)).lower()}', quote '', "
-        f"mode 'PERMISSIVE', recursiveFileLookup 'true') LOCATION '{location}'"
-    )
+    lines = f"{table}__lines"
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {lines}")
+    spark.sql(f"CREATE TABLE {lines} (value STRING) USING text OPTIONS (lineSep '\n', recursiveFileLookup 'true') LOCATION '{location}'")
+    located = f"SELECT value, _metadata.file_path AS path, _metadata.file_block_start AS block, monotonically_increasing_id() AS row FROM {lines}"
+    headers = f"SELECT path, min_by(value, row) AS header FROM ({located}) WHERE block = 0 GROUP BY path"
+    data = f"""
+        SELECT value FROM {lines} JOIN ({headers}) ON path = _metadata.file_path WHERE value <> header
+        UNION ALL
+        SELECT value FROM (
+          SELECT value, row_number() OVER (PARTITION BY path ORDER BY value) AS copy
+          FROM {lines} JOIN ({headers}) ON path = _metadata.file_path WHERE value = header)
+        WHERE copy > 1"""
+    separator = re.escape(sep).replace("\\", "\\\\").replace("'", "\\'")
+    fields = f"split(regexp_replace(value, '\\r$', ''), '{separator}', -1)"
+    names = ", ".join(f"get(fields, {place}) AS `{name}`" for place, name in enumerate(columns))
+    source = data if header_lines else f"SELECT value FROM {lines}"
+    spark.sql(f"CREATE VIEW {table} AS SELECT {names} FROM (SELECT {fields} AS fields FROM ({source}))")
     return spark.table(table)

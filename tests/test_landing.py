@@ -151,6 +151,22 @@ def test_headered_and_external_tables(spark, db):
     assert os.path.exists(f"{root}/c/one.csv")
 
 
+def test_external_tables_keep_blank_lines_and_empty_fields(spark, db):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "one.csv", 'a|b\n\n1||3|4\na|b\n"x|y"\n')
+    _write(root, "two.csv", "\r\n2|\r\n\r\n")
+    _write(root, "empty.csv", "")
+    for _ in range(2):
+        table = landing.declare_external_table(spark, f"{db}.ext", ["c1", "c2", "c3"], root, "|")
+        found = sorted((tuple(row) for row in table.collect()), key=repr)
+        assert found == sorted([("", None, None), ("1", "", "3"), ("a", "b", None), ('"x', 'y"', None), ("2", "", None), ("", None, None)], key=repr)
+    whole = landing.declare_external_table(spark, f"{db}.ext", ["c1"], root, "|", header_lines=0)
+    assert whole.count() == 8
+    spark.sql(f"DROP VIEW {db}.ext")
+    spark.sql(f"DROP TABLE {db}.ext__lines")
+    assert sorted(os.listdir(root)) == ["empty.csv", "one.csv", "two.csv"]
+
+
 def test_station_export_round_trip(spark):
     rows = [("1", "A", None, 3), ("2", "", " 1", None), ("3", 'two\n"lines", \r\n\n', "", 1), (None, None, None, None)]
     df = spark.createDataFrame(rows, STATION_SCHEMA)
