@@ -8,9 +8,10 @@ from spokeflow import DEFAULT_DAY
 from spokeflow.jobs.daily import gated_mart
 from spokeflow.jobs.warehouse_build import warehouse_build
 from spokeflow.operators import checks
+from spokeflow.operators.movements import station_master
 from spokeflow.plans import warehouse as wh
 from spokeflow.sources.tables import read_source
-from spokeflow.warehouse.tables import work_database
+from spokeflow.warehouse.tables import work_database, write_truncate
 
 # Default expected row counts of the sample warehouse sources.
 EXPECTED_RAW_COUNTS = {"regions": 6, "stations": 342, "trips": 4627}
@@ -49,6 +50,12 @@ def job_gated_mart(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY)
     )
 
 
+def job_station_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the station dimension by one row per station that the stations or trips name."""
+    sources = [read_source(spark, source_dir, name) for name in ("stations", "trips", "regions")]
+    return write_truncate(station_master(*sources), f"{work_database(spark, 'dwh')}.dim_stations")
+
+
 def job_warehouse_build(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Load the raw tables, build dimensions and every day's facts, and store the marts."""
     return warehouse_build(
@@ -125,3 +132,21 @@ JOB_WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
         _count("top_regions_female_riders", wh.TOP_REGIONS_FEMALE_RIDERS_SQL),
     ]
 )
+
+JOB_STATION_MASTER_SQL = """
+WITH listed AS (
+  SELECT DISTINCT ON (station_id) * FROM stations WHERE station_id IS NOT NULL
+  ORDER BY station_id, name NULLS FIRST, region_id NULLS FIRST, capacity NULLS FIRST),
+sides AS (
+  SELECT start_station_id AS id, start_station_name AS name, start_date AS moment FROM trips
+  UNION ALL SELECT end_station_id, end_station_name, end_date FROM trips),
+named AS (
+  SELECT DISTINCT ON (id) id, name FROM sides WHERE id IS NOT NULL
+  ORDER BY id, name IS NULL, moment DESC NULLS LAST, name DESC),
+merged AS (
+  SELECT COALESCE(station_id, id) AS station_id, CASE WHEN station_id IS NULL THEN n.name ELSE l.name END AS station_name,
+         region_id, capacity, station_id IS NOT NULL AS listed
+  FROM listed l FULL JOIN named n ON station_id = id)
+SELECT m.station_id, station_name, m.region_id, r.name AS region_name, capacity, listed
+FROM merged m LEFT JOIN regions r ON m.region_id = r.region_id
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow import DEFAULT_DAY
-from spokeflow.operators import balance, filters, landing_quality, marts, models, quality
+from spokeflow.operators import balance, filters, landing_quality, marts, models, movements, quality
 from spokeflow.sources.tables import read_source
 
 
@@ -42,6 +42,21 @@ def job_station_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return balance.station_balance(_t(spark, source_dir, "trips"))
 
 
+def job_station_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, trips the other way and median duration of every pair of stations."""
+    return movements.station_routes(_t(spark, source_dir, "trips"))
+
+
+def job_bike_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes taken from and brought to stations between rides."""
+    return movements.bike_moves(_t(spark, source_dir, "trips"))
+
+
+def job_departure_forecast(spark: SparkSession, source_dir: str, first_day: str = "2025-07-25") -> DataFrame:
+    """Expected departures of every station in the week from ``first_day``."""
+    return movements.departure_forecast(_t(spark, source_dir, "trips"), first_day)
+
+
 def fact_trips_daily(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     return models.fact_trips_daily(_t(spark, source_dir, "trips"), day)
 
@@ -290,3 +305,22 @@ SELECT trip_date, station_id, COUNT(*) FILTER (taken > 0) AS departures, COUNT(*
        CAST(GREATEST(MAX(lead), 0) AS BIGINT) AS bikes_needed
 FROM running GROUP BY 1, 2
 """
+
+JOB_STATION_ROUTES_SQL = """
+WITH unique_trips AS (SELECT DISTINCT ON (trip_id) * FROM trips),
+routes AS (
+  SELECT start_station_id, end_station_id, COUNT(*) AS total_trips, CAST(quantile_cont(duration_sec, 0.5) AS DOUBLE) AS median
+  FROM unique_trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1, 2)
+SELECT a.start_station_id, a.end_station_id, a.total_trips, COALESCE(b.total_trips, 0) AS opposite_trips, a.median
+FROM routes a LEFT JOIN routes b ON a.start_station_id = b.end_station_id AND a.end_station_id = b.start_station_id
+"""
+
+JOB_BIKE_MOVES_SQL = """
+WITH rides AS (
+  SELECT *, LAG(end_station_id) OVER (PARTITION BY bike_number ORDER BY start_date, trip_id) AS parked_at
+  FROM (SELECT DISTINCT ON (trip_id) * FROM trips) WHERE bike_number IS NOT NULL AND start_date IS NOT NULL),
+moves AS (SELECT CAST(timezone('UTC', start_date) AS DATE) AS day, * FROM rides WHERE parked_at <> start_station_id)
+SELECT day, station_id, SUM(taken)::BIGINT, SUM(brought)::BIGINT
+FROM (SELECT day, parked_at AS station_id, 1 AS taken, 0 AS brought FROM moves
+      UNION ALL SELECT day, start_station_id, 0, 1 FROM moves) GROUP BY 1, 2
+"""
