@@ -74,17 +74,20 @@ def warehouse_build(
             ["trip_date"],
         ),
     }
-    stored = in_parallel(
+    # Facts of all trips, station or not, which the mart of daily totals reads.
+    totals = f"{dwh}.fact_trips_daily"
+    _, *stored = in_parallel(
+        lambda: tables.write_truncate(models.fact_trips_all_days(raw_trips), totals, ["trip_date"]),
         *[
             lambda df=df, target=target, parts=parts: tables.write_truncate(df, target, parts)
             for df, target, parts in models_to_write.values()
-        ]
+        ],
     )
     written.update(zip(models_to_write, stored))
 
     fact, dim = f"{dwh}.fct_daily_trips", f"{dwh}.dim_stations"
     written["bike_trips_daily"] = create_view(
-        spark, f"{dm}.bike_trips_daily", "bike_trips_daily_view", raw_trips=f"{raw}.trips"
+        spark, f"{dm}.bike_trips_daily", "bike_trips_daily_view", fact_table=totals
     )
     written["daily_avg_trip_duration"] = create_view(
         spark, f"{dm}.daily_avg_trip_duration", "daily_avg_trip_duration_view", fact_table=fact

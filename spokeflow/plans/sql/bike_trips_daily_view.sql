@@ -1,7 +1,4 @@
--- Total trips per day, summed from per-station daily counts of the raw trips.
+-- Total trips per day, summed from the stored facts per station.
 SELECT trip_date, SUM(total_trips) AS total_trips_daily
-FROM (
-  SELECT to_date(start_date) AS trip_date, start_station_id, COUNT(trip_id) AS total_trips
-  FROM {raw_trips} WHERE start_date IS NOT NULL
-  GROUP BY to_date(start_date), start_station_id)
+FROM {fact_table}
 GROUP BY trip_date

@@ -63,9 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared work folder for staging, checkpoints and stream state.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a ``_work`` folder below ``spark.sql.warehouse.dir``
-    is used and registered as the checkpoint folder, so work files live where
-    the tables do and every executor can reach them.
+    When neither is set, a session on one machine uses a ``_work`` folder below
+    ``spark.sql.warehouse.dir``; on a cluster that may be a folder of one machine only,
+    so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -73,6 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_work"
         spark.sparkContext.setCheckpointDir(root)
