@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.common import read_table, stored
 from spokeflow.llm.shrinkage import prior_strength, shrunk
+from spokeflow.session import new_name
 
 # Labelled documents that the text model is fitted on, drawn by hash of their id.
 TRAINING_ROWS = 6_000
@@ -142,8 +143,12 @@ def good_documents(docs: DataFrame, labels: DataFrame, host: str = "source", sec
         safe = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), rate))
         return F.log(safe / (1 - safe))
 
+    # Names that no column of the documents has.
+    host_rate, section_rate = new_name("host_rate"), new_name("section_rate")
+    section_rates = section_rates.withColumnRenamed("__section_rate", section_rate)
+    host_rates = host_rates.withColumnRenamed("__host_rate", host_rate)
     usual = min(1 - 1e-6, max(1e-6, overall))
-    site = F.coalesce("__section_rate", "__host_rate", F.lit(usual))
+    site = F.coalesce(section_rate, host_rate, F.lit(usual))
     score = evidence(F.col("text")) + log_odds(site) - log(usual / (1 - usual))
     judged = docs.join(section_rates, [host, section], "left").join(host_rates, host, "left")
     return (
