@@ -239,7 +239,9 @@ def replace_partitions(
     if outside := [key for key in folders if not covers(key)]:
         raise WriteRefused(f"input for {table} holds rows of other partitions, such as {outside[0]}")
     if not exists:
-        write_append(spark.createDataFrame([], df.schema), table, columns)
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        names = ", ".join(f"`{name}`" for name in columns)
+        spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet PARTITIONED BY ({names}) LOCATION '{_first_version(spark, table)}'")
     known = {key for key in _known_partitions(spark, table) if covers(key)}
     if cleared := known - folders.keys():
         nothing = _next_version(version)
