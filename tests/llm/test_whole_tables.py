@@ -17,6 +17,8 @@ SPACE = r"\x20\x09-\x0D"
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
+    if not os.path.isdir(f"{data_dir}/{request.param}"):
+        pytest.skip("no such tables")
     return f"{data_dir}/{request.param}"
 
 
