@@ -1,6 +1,7 @@
 """Movement marts and site visits against their SQL statements, and the forecast against what came."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ QUERIES = {
 def test_marts_equal_their_sql(spark, data_dir, name, tables):
     query, sql = QUERIES[name]
     folder = f"{data_dir}/{tables}"
+    if not os.path.isdir(folder):
+        pytest.skip("no such tables")
     assert_same(query(spark, folder), folder, sql)
 
 
