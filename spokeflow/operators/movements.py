job_station_routes: find the opposite direction without a self-join

Symptom: job_station_routes read the trips twice and shuffled 133 MB for 58 MB of trips.
Evidence: the routes were joined to themselves; one side needs no median, so Spark built it from a second scan and a second removal of repeated trips.
Fix: a window over both directions of a pair gives the trips the other way, so trips are read, made unique and summed up once.
Effect: at 1 GB of input CPU 549 -> 432 s, shuffle 1.32 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.12 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2095 -> 1499 s, shuffle 8.03 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.74 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 524 -> 400 s, shuffle 1.24 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.12 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -33,10 +33,11 @@ def station_routes(trips: DataFrame) -> DataFrame:
         .groupBy(*pair)
         .agg(F.count("*").alias("total_trips"), F.median("duration_sec").alias("median_duration_sec"))
     )
-    back = routes.select(
-        F.col("end_station_id").alias("start_station_id"), F.col("start_station_id").alias("end_station_id"), F.col("total_trips").alias("opposite_trips")
-    )
-    return routes.join(back, pair, "left").select(*pair, "total_trips", F.coalesce("opposite_trips", F.lit(0)).alias("opposite_trips"), "median_duration_sec")
+    # A pair and its opposite meet in one window; joining the routes to themselves would count all trips twice.
+    both_ways = F.sum("total_trips").over(Window.partitionBy(F.least(*pair), F.greatest(*pair)))
+    round_trip = F.col("start_station_id") == F.col("end_station_id")
+    opposite = F.when(round_trip, F.col("total_trips")).otherwise(both_ways - F.col("total_trips"))
+    return routes.select(*pair, "total_trips", opposite.alias("opposite_trips"), "median_duration_sec")
 
 
 def bike_moves(trips: DataFrame) -> DataFrame:
