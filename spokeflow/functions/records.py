csv_export: parse each value of an export in fewer places

Symptom: csv_export spent 51 of its 62 CPU seconds on reading the exported folder back.
Evidence: the check for bad records parsed every value twice, once more for its error message, and instants went through a slow pattern parser; the generated method had 10,427 bytes, and the JVM compiles none above 8,000.
Fix: a problem raises its error where it is found, and instants of the exact form are cast; the method has 7,291 bytes.
Effect: at 1 GB of input CPU 920 -> 631 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.68 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4804 -> 3104 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.45 -> 28.45 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 995 -> 583 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,8 @@ Parsing stays in Spark's own expressions (``from_csv``, ``from_json``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,7 +26,7 @@ from pyspark.sql.types import (
 _UNQUOTED_EMPTY = "\u0000"
 
 # Instants in landed files: date, time, up to six fraction digits, then " UTC".
-UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? UTC$"
+UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? UTC\z"
 # Instants without a zone, as trip messages carry them (read as UTC).
 PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _INTEGER_PATTERN = r"^[+-]?\d+$"
@@ -33,10 +35,12 @@ _FLOAT_PATTERN = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|Infinity)$"
 
 
 def parse_utc_text(text: Column, pattern: str = UTC_TEXT_PATTERN) -> Column:
-    """Instant of 'YYYY-MM-DD HH:MM:SS[.ffffff] UTC' text; NULL for anything else."""
-    bare = F.regexp_replace(text, " UTC$", "")
-    return F.when(text.rlike(pattern), F.try_to_timestamp(F.concat(bare, F.lit("Z")),
-                                                          F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X")))
+    """Instant of 'YYYY-MM-DD HH:MM:SS[.ffffff] UTC' text; NULL for anything else.
+
+    End a ``pattern`` with ``\\z``: ``$`` lets a line break follow, which the cast ignores.
+    """
+    bare = F.replace(text, F.lit(" UTC"), F.lit(""))
+    return F.when(text.rlike(pattern), F.concat(bare, F.lit("Z")).try_cast("timestamp"))
 
 
 def typed_value(text: Column, kind: DataType) -> Column:
@@ -96,13 +100,15 @@ def parse_delimited(
     required: tuple[str, ...] = (),
     sep: str = ",",
     record: Column | None = None,
+    report: Callable[[str], Column] = F.lit,
 ) -> tuple[list[Column], Column]:
     """Typed columns of ``schema`` and a reason column (NULL for good lines).
 
     A line is bad when its field count differs from the schema, when a
     non-empty field does not parse as its column's type, or when a required
     field is NULL.  ``record`` is the line's record where it is already split;
-    ``line`` is None for records that may span lines.
+    ``line`` is None for records that may span lines.  ``report`` turns a problem's
+    text into the reason's value, or into an error.
     """
     names = [f.name for f in schema.fields]
     rec = split_delimited(line, names, sep) if record is None else record
@@ -111,7 +117,7 @@ def parse_delimited(
         # The splitter takes an empty line for a record of NULLs.
         empty = line.isin("", "\r") if len(names) > 1 else F.lit(False)
         malformed = malformed | line.isNull() | empty
-    typed, problems = [], [F.when(malformed, F.lit(f"expected {len(names)} fields"))]
+    typed, problems = [], [F.when(malformed, report(f"expected {len(names)} fields"))]
     for field in schema.fields:
         raw = rec[field.name]
         value = typed_value(raw, field.dataType)
@@ -120,11 +126,11 @@ def parse_delimited(
             problems.append(
                 F.when(
                     raw.isNotNull() & (raw != "") & value.isNull(),
-                    F.lit(f"{field.name}: not a {field.dataType.simpleString()}"),
+                    report(f"{field.name}: not a {field.dataType.simpleString()}"),
                 )
             )
     for name in required:
-        problems.append(F.when(rec[name].isNull(), F.lit(f"{name}: required field is NULL")))
+        problems.append(F.when(rec[name].isNull(), report(f"{name}: required field is NULL")))
     return typed, F.coalesce(*problems)
 
 

@@ -233,11 +233,16 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> Dat
         .options(**delimited_options(","), multiLine=True, lineSep="\n", pathGlobFilter="*.csv")
         .csv(folder)
     )
-    typed, reason = parse_delimited(None, schema, record=F.struct(*names, "_corrupt"))
     # The message names the first value, as Spark runs no query that reads nothing but corrupt records.
     first = F.coalesce(names[0], F.lit(""))
-    error = F.raise_error(F.concat(F.lit(f"{folder} holds a record that does not match the schema: "), reason, F.lit(" after "), first))
-    return records.where(F.when(reason.isNull(), True).otherwise(error.cast("boolean"))).select(*typed)
+
+    def fail(problem: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{folder} holds a record that does not match the schema: {problem} after "), first)).cast("string")
+
+    # Each problem raises where it is found: a reason that is tested first and then put into a
+    # message would have every value parsed in two places, too much code for the JVM to compile.
+    typed, reason = parse_delimited(None, schema, record=F.struct(*names, "_corrupt"), report=fail)
+    return records.where(reason.isNull()).select(*typed)
 
 
 def read_headered_csv(

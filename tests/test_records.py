@@ -1,6 +1,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def test_timestamp_text(spark):
         "2025-02-30 01:02:03 UTC",
         "2025-06-02T01:02:03 UTC",
         "2025-06-02 25:02:03 UTC",
+        "2025-06-02 01:02:03 UTC\n",
+        "2025-06-02 24:00:00 UTC",
+        "2025-06-02 01:02:03.1234567 UTC",
+        " 2025-06-02 01:02:03 UTC",
+        "",
+        None,
     ]
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(F.date_format(typed_value(F.col("v"), TimestampType()), "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()]
@@ -45,10 +52,7 @@ def test_timestamp_text(spark):
         "2025-06-02 01:02:03.000000",
         "2025-06-02 01:02:03.500000",
         "2025-06-02 01:02:03.123456",
-        None,
-        None,
-        None,
-        None,
+        *[None] * 10,
     ]
 
 
@@ -95,6 +99,20 @@ def test_export_then_strict_load_is_exact(spark, rows):
     assert sorted(map(tuple, back.collect()), key=_key) == sorted(map(tuple, df.collect()), key=_key)
 
 
+def test_reading_an_export_checks_each_value_in_one_place(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    landing.export_csv(spark.createDataFrame([("a", 1, 0.5, None)], SCHEMA), out)
+    back = landing.read_csv_export(spark, out, SCHEMA)
+    plan = back._jdf.queryExecution().optimizedPlan().toString()
+    # Once in the filter that finds bad records and once in the typed column.
+    assert [plan.count(f"RLIKE({name}#") for name in "nxt"] == [2, 2, 2]
+    # A record with a bad number, made up for the test.
+    with open(f"{out}/bad.csv", "w") as f:
+        f.write("b,1,2.5d,\n")
+    with pytest.raises(Exception, match="does not match the schema: x: not a double after b"):
+        landing.read_csv_export(spark, out, SCHEMA).select("s").collect()
+
+
 def _key(row):
     return tuple((v is None, str(v)) for v in row)
 
