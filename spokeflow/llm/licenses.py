op8_license_scan: split and hash the texts once for phrases and notices

Symptom: op8_license_scan took 434 CPU seconds per GB of documents.
Evidence: exact phrases and changed notices both start from the same matches, and two stages split, hashed and matched every text to get them, with 70 and 63 s of JVM CPU over 0.51 GB.
Fix: the matches, a small table, are stored once below the work folder and read by both.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 664 -> 443 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5324 -> 2282 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.16 GB, longest task 72 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 428 -> 274 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -98,10 +98,12 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     hits = grams.select("key", F.posexplode_outer("grams").alias("place", "gram")).join(
         F.broadcast(template_positions(docs.sparkSession)), "gram"
     )
-    diagonals = (
+    # Phrases and notices both read the diagonals; unless stored, every text would be split and hashed for each.
+    diagonals = stored(
         hits.withColumn("diagonal", F.col("place") - F.col("at"))
         .groupBy("key", "template", "label", "phrase", "size", "diagonal")
-        .agg(F.collect_set("at").alias("voters"))
+        .agg(F.collect_set("at").alias("voters")),
+        "license-diagonals",
     )
     whole = F.size("voters") == F.col("size")
     phrases = diagonals.where("phrase").where(whole).select(
