op8_license_scan: count words by splitting the text

Symptom: the last stage of op8_license_scan, which only counts words and joins the labels, cost as much as the search for licenses.
Evidence: it took 77 s of JVM CPU over 0.51 GB; regexp_count collects every match of the pattern into an array before it counts them.
Fix: words are counted with the same split that the search uses.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 664 -> 443 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5324 -> 2282 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.16 GB, longest task 72 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 428 -> 274 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -71,12 +71,15 @@ DECIDING = {
 }
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def _words(text: Column) -> Column:
+    return split_words(ascii_lower(text), SEPARATORS)
 
 
 def _grams(df: DataFrame) -> DataFrame:
     """Add ``grams``, the k-gram hashes of a text's words."""
-    return with_windows(df.withColumn("words", split_words(ascii_lower(F.col("text")), SEPARATORS)), "words", GRAM, "grams")
+    return with_windows(df.withColumn("words", _words(F.col("text"))), "words", GRAM, "grams")
 
 
 def template_positions(spark: SparkSession) -> DataFrame:
@@ -140,7 +143,7 @@ def _decided(notices: DataFrame, docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
     texts = keyed.join(notices.select("key").distinct(), "key").dropDuplicates(["key"])
-    words = texts.select("key", split_words(ascii_lower(F.col("text")), SEPARATORS).alias("words"))
+    words = texts.select("key", _words(F.col("text")).alias("words"))
     missing = F.col("size") - 1 - F.col("last_gram")
     after = F.when(missing > 0, missing + MAX_DIAGONAL_GAP).otherwise(0)
     length = F.col("last_word") - F.col("first_word") + 1 + after
@@ -179,12 +182,11 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         ),
         "license-places",
     )
-    text = F.coalesce(F.col("text"), F.lit(""))
     return (
         docs.select(
             "doc_id",
             row_key(F.col("doc_id"), F.col("text")).alias("key"),
-            F.regexp_count(text, F.lit(WORD_ANY_CASE)).cast("long").alias("n_words"),
+            F.size(_words(F.col("text"))).cast("long").alias("n_words"),
         )
         .join(found, "key", "left")
         .select(
